@@ -52,3 +52,29 @@ def local_session(app: str = "vocalyst", cores: int | str = "*", partitions: int
         .config("spark.driver.memory", os.environ.get("VOCALYST_DRIVER_MEMORY", "8g"))
         .getOrCreate()
     )
+
+
+_SHIPPED_ATTR = "_vocalyst_shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the Python workers (once per context).
+
+    Operators that run Python on executors (pandas UDFs, ``mapInPandas``) call
+    this before building their plan. The package is zipped on the driver and
+    distributed with ``addPyFile``.
+    """
+    import shutil
+
+    import vocalyst
+
+    sc = spark.sparkContext
+    if getattr(sc, _SHIPPED_ATTR, False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(vocalyst.__file__))
+    staging = tempfile.mkdtemp(prefix="vocalyst-pylib-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "vocalyst"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="vocalyst"
+    )
+    sc.addPyFile(archive)
+    setattr(sc, _SHIPPED_ATTR, True)
