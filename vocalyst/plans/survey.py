@@ -133,9 +133,13 @@ def _flag_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parsed_lines(rows: DataFrame) -> DataFrame:
-    """Customer and free text by position; lines too short for the text are dropped."""
-    flagged = _flag_lines(distinct_lines(rows.where(F.col("line_no") >= 2)))
+def parsed_lines(rows: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Customer and free text by position; lines too short for the text are dropped.
+
+    ``dedupe=False`` is for input already unique per (source_file, line_no).
+    """
+    data = rows.where(F.col("line_no") >= 2)
+    flagged = _flag_lines(distinct_lines(data) if dedupe else data)
     return flagged.where("has_text").select(
         "source_file", "line_no", "form", F.coalesce("customer", F.lit("")).alias("customer"), "text", "source",
         "received_at",

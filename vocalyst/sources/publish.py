@@ -51,3 +51,15 @@ def publish_table(df: DataFrame | None, table: str, fmt: str = "parquet") -> int
         raise PublishError("nothing to publish: the input has no rows")
     staged.write.mode("overwrite").format(fmt).option("overwriteSchema", "true").saveAsTable(table)
     return n
+
+
+def publish_path(df: DataFrame | None, path: str) -> int:
+    """:func:`publish_table` for a path-addressed Parquet table instead of a catalog table."""
+    if df is None:
+        raise PublishError("nothing to publish: no input")
+    staged = clean_headers(df).checkpoint(eager=True)
+    n = staged.count()
+    if n == 0:
+        raise PublishError("nothing to publish: the input has no rows")
+    staged.write.mode("overwrite").parquet(path)
+    return n
