@@ -47,8 +47,9 @@ def read_csv_strict(spark: SparkSession, path: str, columns: list[str] | None =
     columns = columns or header_of(spark, path)
     schema = StructType([StructField(c, StringType()) for c in columns] + [StructField(_OVERFLOW, StringType())])
     df = spark.read.options(**_READ_OPTIONS, mode="PERMISSIVE").schema(schema).csv(path)
-    checked = F.when(F.col(_OVERFLOW).isNotNull(), F.raise_error(F.lit("row has more fields than the header")))
-    return df.withColumn(_OVERFLOW, checked).drop(_OVERFLOW)
+    overflow = F.col(_OVERFLOW).isNotNull()
+    check = F.when(overflow, F.raise_error(F.lit("row has more fields than the header"))).isNull()
+    return df.where(check).drop(_OVERFLOW)
 
 
 def write_csv(df: DataFrame, path: str, headers: dict[str, str] | None = None, skip_empty: bool = False,
