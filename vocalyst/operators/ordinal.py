@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vocalyst.session import materialize
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits
 
 
@@ -24,12 +26,14 @@ def with_ordinal(df: DataFrame, order_by: list[Column | str], name: str = "ordin
                  start: int = 0, num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` numbering the rows start, start+1, ... in ``order_by`` order.
 
-    ``order_by`` must be a total order (end it with a unique key): both the count
-    and the numbering pass evaluate the same sort and must agree on it. An explicit
+    ``order_by`` should be a total order (end it with a unique key) so the result
+    is deterministic. The range-partitioned, sorted rows are materialized once in
+    the checkpoint folder; the partition counts and the numbering both read that
+    copy, so the input is computed and shuffled a single time. An explicit
     partition count keeps adaptive execution from merging the range partitions.
     """
     n = _partitions(df, num_partitions)
-    ordered = (
+    ordered = materialize(
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_vo_mid", F.monotonically_increasing_id())

@@ -147,7 +147,7 @@ def unanswered(questions: DataFrame, hits: DataFrame) -> DataFrame:
 
 def ivf_search(questions: DataFrame, docs: DataFrame, k: int = DEFAULT_K, threshold: float = DEFAULT_THRESHOLD,
                metric: str = "euclidean", clusters: int | None = None, probes: int = 8,
-               docs_per_block: int = 20000, seed: int = 7) -> DataFrame:
+               docs_per_block: int = 20000, train_rows: int = 200_000, seed: int = 7) -> DataFrame:
     """Approximate top-k with an inverted-file index.
 
     k-means centroids partition the documents; each question is compared only
@@ -163,8 +163,11 @@ def ivf_search(questions: DataFrame, docs: DataFrame, k: int = DEFAULT_K, thresh
     ship_package(spark)
     n_docs = docs.count()
     c = clusters or max(1, min(1024, int(math.sqrt(max(n_docs, 1)) / 2)))
+    # The coarse quantizer is trained on a bounded sample; every document is then assigned.
+    fraction = min(1.0, train_rows / max(n_docs, 1))
+    training = docs.sample(fraction=fraction, seed=seed) if fraction < 1.0 else docs
     model = KMeans(k=c, seed=seed, featuresCol="features", maxIter=20).fit(
-        docs.select(array_to_vector("embedding").alias("features"))
+        training.select(array_to_vector("embedding").alias("features"))
     )
     centers = np.vstack(model.clusterCenters())  # c x dim, c is bounded above
     assigned = model.transform(docs.select("row_id", "embedding", array_to_vector("embedding").alias("features")))

@@ -33,6 +33,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and return it read from there.
+
+    Used where a result feeds more than one branch of a plan (a count and the
+    rows it counts, a maximum and the rows it scales), so the input is scanned
+    and shuffled once, and where lineage should be cut so a lost executor does
+    not recompute the whole job.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
