@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vocalyst.operators.components import connected_components
 from vocalyst.operators.inference import CallableBackend, call_model
 from vocalyst.operators.ordinal import with_ordinal
-from vocalyst.operators.similarity import relevance_profile, search, similar_pairs
+from vocalyst.operators.similarity import relevance_profile, search, similar_pairs, similarity_edges
 from vocalyst.operators.tree_reduce import tree_reduce
 from vocalyst.operators.upsert import upsert
 
@@ -54,7 +54,7 @@ def _brute_hits(q, d, qids, dids, k, thr, metric):
 
 
 @pytest.mark.parametrize("metric", ["euclidean", "cosine"])
-@pytest.mark.parametrize("blocks", [(1, 1), (3, 2)])
+@pytest.mark.parametrize("blocks", [None, (1, 1), (3, 2)])
 def test_search_matches_brute_force(spark, metric, blocks):
     rng = np.random.default_rng(3)
     d = _vectors(rng, 80)
@@ -66,7 +66,8 @@ def test_search_matches_brute_force(spark, metric, blocks):
                                "query_id long, embedding array<float>")
     d32, q32 = d.astype(np.float32).astype(np.float64), q.astype(np.float32).astype(np.float64)
     expected = _brute_hits(q32, d32, np.arange(len(q)), np.arange(len(d)) * 7, 5, 0.2, metric)
-    got = search(qs, docs, k=5, threshold=0.2, metric=metric, doc_blocks=blocks[0], query_blocks=blocks[1])
+    sizes = {} if blocks is None else {"doc_blocks": blocks[0], "query_blocks": blocks[1]}
+    got = search(qs, docs.repartition(4), k=5, threshold=0.2, metric=metric, **sizes)
     got = {(r.query_id, r.row_id): (r.rank, r.relevance) for r in got.collect()}
     assert got == expected
 
@@ -77,7 +78,9 @@ def test_profile_counts_all_hits(spark):
     docs = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(d)], "row_id long, embedding array<float>")
     qs = spark.createDataFrame([(0, [float(x) for x in d[0]]), (1, [float(x) for x in -d[0]])],
                                "query_id long, embedding array<float>")
-    prof = {r.query_id: r for r in relevance_profile(qs, docs, threshold=0.42, doc_blocks=4).collect()}
+    blocked = {r.query_id: r for r in relevance_profile(qs, docs, threshold=0.42, doc_blocks=4).collect()}
+    prof = {r.query_id: r for r in relevance_profile(qs, docs.repartition(3), threshold=0.42).collect()}
+    assert prof == blocked
     d32 = d.astype(np.float32).astype(np.float64)
     for qid, qv in ((0, d32[0]), (1, -d32[0])):
         rel = np.round(1 - ((d32 - qv) ** 2).sum(1) / math.sqrt(2), 6)
@@ -129,6 +132,18 @@ def test_similar_pairs_are_all_pairs_above_threshold(spark):
     assert got == want
 
 
+def test_similarity_edges_keep_components(spark):
+    rng = np.random.default_rng(11)
+    d = _vectors(rng, 50)
+    docs = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(d)], "row_id long, embedding array<float>")
+    nodes = docs.select("row_id")
+    full = {r.row_id: (r.group_id, r.group_size)
+            for r in connected_components(nodes, similar_pairs(docs, doc_blocks=1, query_blocks=1)).collect()}
+    stars = similarity_edges(docs, doc_blocks=3, query_blocks=2)
+    assert stars.count() < similar_pairs(docs, doc_blocks=3, query_blocks=2).count()
+    assert {r.row_id: (r.group_id, r.group_size) for r in connected_components(nodes, stars).collect()} == full
+
+
 def test_upsert_keeps_latest_and_is_idempotent(spark, scratch_dir):
     table = str(scratch_dir / "lines")
     first = spark.createDataFrame([("a", 1, "x", 1), ("a", 2, "y", 1)], "f string, r long, v string, t long")

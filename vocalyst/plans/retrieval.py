@@ -26,7 +26,7 @@ from vocalyst.operators.similarity import (
     rank_hits,
     relevance_profile,
     search,
-    similar_pairs,
+    similarity_edges,
 )
 from vocalyst.session import ship_package, work_dir
 from vocalyst.sources.tables import read_table
@@ -274,7 +274,7 @@ def approx_similarity_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_feedback_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = _docs(_vectors(spark, tables_dir))
-    return connected_components(vectors.select("row_id"), similar_pairs(vectors))
+    return connected_components(vectors.select("row_id"), similarity_edges(vectors))
 
 
 def topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
