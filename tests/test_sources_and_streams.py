@@ -154,3 +154,42 @@ def test_reply_monitor_and_weekly_volume_streams(spark, data_root, scratch_dir):
     )
     inputs = survey.model_input(survey.parsed_lines(read_table(spark, tables, "survey_rows")))
     assert weekly.agg(F.sum("n_lines")).first()[0] == inputs.count()
+
+
+def _tiny_workbook(path):
+    """A made-up two-sheet workbook using shared strings, inline strings, numbers and gaps."""
+    import zipfile
+
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel_ns = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {ns} xmlns:r="{rel_ns}"><sheets>'
+                   '<sheet name="Erste" sheetId="1" r:id="rId7"/><sheet name="Zweite" sheetId="2" r:id="rId8"/>'
+                   "</sheets></workbook>")
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId8" Target="worksheets/sheet1.xml" Type="x"/>'
+                   '<Relationship Id="rId7" Target="/xl/worksheets/sheet2.xml" Type="x"/></Relationships>')
+        z.writestr("xl/sharedStrings.xml", f'<sst {ns}><si><t>Kunde</t></si><si><t>Gesamt</t></si>'
+                   '<si><r><t>Stadt </t></r><r><t>Aheim</t></r></si></sst>')
+        z.writestr("xl/worksheets/sheet2.xml", f'<worksheet {ns}><sheetData>'
+                   '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c></row>'
+                   '<row r="2"><c r="A2" t="s"><v>2</v></c><c r="C2"><v>1234.5</v></c></row>'
+                   '<row r="4"><c r="C4" t="inlineStr"><is><t>12,5</t></is></c></row>'
+                   "</sheetData></worksheet>")
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {ns}><sheetData><row r="1"><c r="A1" t="inlineStr">'
+                   "<is><t>not the first sheet</t></is></c></row></sheetData></worksheet>")
+
+
+def test_workbook_reader_reads_first_sheet(spark, scratch_dir):
+    from vocalyst.sources.workbook import scan_workbooks
+
+    folder = scratch_dir / "books"
+    folder.mkdir()
+    _tiny_workbook(folder / "vertraege.xlsx")
+    (folder / "notes.txt").write_text("ignored")
+    df = scan_workbooks(spark, str(folder))
+    assert df.columns == ["source_file", "source_row", "Kunde", "Gesamt"]
+    assert sorted(tuple(r) for r in df.collect()) == [
+        ("vertraege.xlsx", 2, "Stadt Aheim", "1234.5"), ("vertraege.xlsx", 4, None, "12,5"),
+    ]
