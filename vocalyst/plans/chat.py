@@ -28,6 +28,9 @@ QA_SYSTEM_PROMPT = (
     "Nenne die Fundstellen, auf die du dich stützt. Steht die Antwort nicht im Kontext, sage das."
 )
 
+# Offline answer when no report line shares a word with the question.
+NO_REPORT_MATCH = "Dazu enthält der Bericht keine Aussage."
+
 # System instruction for follow-up questions about a stored report.
 REPORT_SYSTEM_PROMPT = (
     "Du beantwortest Rückfragen zu dem folgenden Analysebericht. Stütze dich nur auf den Bericht.\n\n"
@@ -103,8 +106,9 @@ def qa_answers(questions: DataFrame, vectors: DataFrame, turns: DataFrame,
 def report_answers(turns: DataFrame, reports: DataFrame, backend: Backend = OfflineBackend()) -> DataFrame:
     """Answers to each user turn of a report conversation, with the whole report as context.
 
-    The offline backend answers with the report line sharing most words with the
-    question (the first such line on ties).
+    The offline backend answers with the report line (headings aside) sharing
+    most words with the question, the first such line on ties, or says that the
+    report does not cover it.
     """
     convo = distinct_turns(turns).where(F.col("report_id").isNotNull())
     w = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
@@ -114,7 +118,7 @@ def report_answers(turns: DataFrame, reports: DataFrame, backend: Backend = Offl
     # Reports are a small store; the size is checked before broadcasting.
     report_text = broadcast_if_small(reports.select("report_id", "markdown"))
     lines = reports.select("report_id", F.posexplode(F.split("markdown", "\n")).alias("pos", "line")).where(
-        F.trim("line") != ""
+        (F.trim("line") != "") & ~F.trim("line").startswith("#")
     ).select("report_id", "pos", "line", _words(F.col("line")).alias("lw"))
     scored = with_history.select("conv_id", "turn", "report_id", "text", _words(F.col("text")).alias("qw")).join(
         broadcast_if_small(lines), "report_id"
@@ -122,7 +126,7 @@ def report_answers(turns: DataFrame, reports: DataFrame, backend: Backend = Offl
         "conv_id", "turn", "report_id", "line", "pos",
         F.size(F.array_intersect("qw", "lw")).alias("overlap"),
     )
-    best = scored.groupBy("conv_id", "turn").agg(
+    best = scored.where(F.col("overlap") > 0).groupBy("conv_id", "turn").agg(
         F.max_by("line", F.struct("overlap", (-F.col("pos")).alias("p"))).alias("best_line")
     )
     base = with_history.join(report_text, "report_id").join(best, ["conv_id", "turn"], "left")
@@ -132,7 +136,8 @@ def report_answers(turns: DataFrame, reports: DataFrame, backend: Backend = Offl
     )
     answered = call_model(
         base.select("conv_id", "turn", "report_id", "text", "markdown", "earlier", "best_line"),
-        prompt, ["conv_id", "turn", "report_id", "text"], backend, F.coalesce(F.col("best_line"), F.lit("")),
+        prompt, ["conv_id", "turn", "report_id", "text"], backend,
+        F.coalesce(F.col("best_line"), F.lit(NO_REPORT_MATCH)),
     )
     return answered.select(
         "conv_id", "turn", "report_id", F.col("text").alias("question"), F.col("reply").alias("answer"), "error"

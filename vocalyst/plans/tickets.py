@@ -43,11 +43,12 @@ EXTRACT_PROMPT = (
     "das Bedienproblem in ein bis zwei Sätzen.\n\nTicket:\n"
 )
 
-# Offline extractor: routine-support phrases and problem sentences.
-ROUTINE_PATTERN = r"(?iu)passwort|kennwort|drucker|neustart|neu gestartet|vielen dank|danke für"
+# Offline extractor: a ticket without a problem sentence counts as routine support.
+# A sentence starts with a word after punctuation, a navigation dot or a ticket number; it names a problem.
 PROBLEM_SENTENCE = (
-    r"(?u)([A-ZÄÖÜ][^.!?]{0,300}?(?:fehler|langsam|hängt|lädt nicht|verliert|falsch|stürzt|"
-    r"schwer zu finden|kaum bedienbar|verschachtelt|fehlt|wünschen|klicks|übernimmt keine)[^.!?]{0,300}[.!?])"
+    r"(?u)(?:^|[.!?·]\s+|\b[A-Z]\d{3}-\d{7}\s+)"
+    r"([A-ZÄÖÜ][a-zäöüß]+\s[^.!?·]{0,300}?(?:fehler|langsam|hängt|lädt nicht|verliert|falsch|stürzt|"
+    r"schwer zu finden|kaum bedienbar|verschachtelt|fehlt|wünschen|klicks|übernimmt keine)[^.!?·]{0,300}[.!?])"
 )
 
 
@@ -122,9 +123,7 @@ def inventory(files: DataFrame, replies: DataFrame) -> DataFrame:
 def offline_extraction(text: Column) -> Column:
     """Rule-based stand-in reply: IRRELEVANT for routine support, else the first problem sentence."""
     sentence = F.regexp_extract(text, PROBLEM_SENTENCE, 1)
-    return F.when(text.rlike(ROUTINE_PATTERN) & (sentence == ""), F.lit(IRRELEVANT)).when(
-        sentence == "", F.lit(IRRELEVANT)
-    ).otherwise(sentence)
+    return F.when(sentence == "", F.lit(IRRELEVANT)).otherwise(sentence)
 
 
 def extract_problems(inputs: DataFrame, backend: Backend = OfflineBackend()) -> DataFrame:
