@@ -193,3 +193,43 @@ def test_workbook_reader_reads_first_sheet(spark, scratch_dir):
     assert sorted(tuple(r) for r in df.collect()) == [
         ("vertraege.xlsx", 2, "Stadt Aheim", "1234.5"), ("vertraege.xlsx", 4, None, "12,5"),
     ]
+
+
+def test_survey_exports_from_files(spark, scratch_dir, data_root):
+    from vocalyst.sources.files import scan_survey_exports
+
+    folder = scratch_dir / "exports"
+    folder.mkdir()
+    # A made-up export: BOM, quoted field with a separator and a line break, a bad byte, a short line.
+    (folder / "umfrage_a_1.csv").write_bytes(
+        "\ufeffKunde;Datum;Note;Freitext\r\nAheim;1.1.;2;\"Menü; zu tief\nund langsam\"\r\n".encode()
+        + b"Beheim;2.1.;1;kaputt \xff Druck\r\nCedorf;3.1.\r\n"
+    )
+    rows = scan_survey_exports(spark, str(folder), "A")
+    got = {r.line_no: r.fields for r in rows.collect()}
+    assert got[1] == ["Kunde", "Datum", "Note", "Freitext"]
+    assert got[2][3] == "Menü; zu tief\nund langsam"
+    assert got[3][3] == "kaputt \ufffd Druck" and got[4] == ["Cedorf", "3.1."]
+    parsed = {(r.line_no, r.text) for r in survey.parsed_lines(rows).collect()}
+    assert parsed == {(2, "Menü; zu tief\nund langsam"), (3, "kaputt \ufffd Druck")}
+
+
+def test_ticket_tree_from_folder(spark, scratch_dir):
+    from vocalyst.sources.files import scan_ticket_tree
+
+    root = scratch_dir / "tickets"
+    (root / "Karten" / "Druck").mkdir(parents=True)
+    (root / "a.html").write_bytes(b"<p>Start</p>")
+    (root / "Karten" / "Druck" / "b.HTML").write_bytes(b"<p>Drucken geht nicht</p>")
+    (root / "Karten" / "c.htm").write_bytes(b"<p>nicht gelesen</p>")
+    files = scan_ticket_tree(spark, str(root))
+    got = {r.path: (r.module, r.text) for r in tickets.page_texts(files).collect()}
+    assert got == {"a.html": ("Hauptordner", "Start"), "Karten/Druck/b.HTML": ("Karten/Druck", "Drucken geht nicht")}
+
+
+def test_documents_fall_back_to_whole_rows(spark):
+    from vocalyst.plans.retrieval import documents
+
+    table = spark.createDataFrame([(2, "x", 1.5), (1, "y", None)], "row_no long, name string, score double")
+    got = [r.content for r in documents(table).orderBy("row_id").collect()]
+    assert got == ['{"name":"y","score":""}', '{"name":"x","score":"1.5"}']

@@ -27,6 +27,16 @@ DEFAULT_CUSTOMER = "Stadt Nordhafen"
 DEFAULT_MODULE = "Karten"
 
 
+# Published feedback tables and the dimension each dashboard groups by.
+FEEDBACK_TABLES = {"tickets": ("ticket_extracts", "module"), "surveys": ("backlog_items", "customer")}
+
+
+def feedback_table(spark: SparkSession, tables_dir: str, kind: str) -> tuple[DataFrame, str]:
+    """The published table of ``kind`` (tickets or surveys) and its drill-down dimension."""
+    name, dimension = FEEDBACK_TABLES[kind]
+    return read_table(spark, tables_dir, name), dimension
+
+
 def counts_by(df: DataFrame, dimension: str) -> DataFrame:
     """Rows per value of ``dimension`` (null is a group), ranked by count descending."""
     counts = df.groupBy(dimension).agg(F.count(F.lit(1)).alias("n"))

@@ -54,15 +54,24 @@ def stack_by_name(*tables: DataFrame) -> DataFrame:
 
 
 def documents(*tables: DataFrame) -> DataFrame:
-    """Number the stacked rows 0.. in table order then row_no order, and render each as text."""
+    """Number the stacked rows 0.. in table order then row_no order, and render each as text.
+
+    When no input has a ``text`` column, a document is the whole row as JSON.
+    """
     stacked = stack_by_name(*tables)
+    data_cols = [c for c in stacked.columns if c not in ("_src", "row_no")]
+    has_text = "text" in stacked.columns
     for needed in ("customer", "module", "text"):
         if needed not in stacked.columns:
             stacked = stacked.withColumn(needed, F.lit(""))
     numbered = with_ordinal(stacked, ["_src", "row_no"], name="row_id", start=0)
-    content = F.concat(
-        F.lit("Kunde/Modul: "), F.col("customer"), F.lit(" "), F.col("module"), F.lit(" | Feedback: "), F.col("text")
-    )
+    if has_text:
+        content = F.concat(
+            F.lit("Kunde/Modul: "), F.col("customer"), F.lit(" "), F.col("module"), F.lit(" | Feedback: "),
+            F.col("text"),
+        )
+    else:
+        content = F.to_json(F.struct(*data_cols))
     return numbered.select("row_id", content.alias("content"))
 
 
