@@ -121,11 +121,11 @@ def _by_form(key: str) -> Column:
 
 
 def _flag_lines(lines: DataFrame) -> DataFrame:
-    """Distinct data lines with customer and text taken by position (null when absent)."""
+    """Data lines with customer and text taken by position (null when absent)."""
     text_idx = _by_form("text")
     cust_idx = _by_form("customer")
     return lines.select(
-        "source_file", "line_no", "form", "received_at",
+        "source_file", "line_no", request_key("source_file", "line_no").alias("request_key"), "form", "received_at",
         (F.size("fields") > text_idx).alias("has_text"),
         ustrip(F.get(F.col("fields"), cust_idx)).alias("customer"),
         ustrip(F.get(F.col("fields"), text_idx)).alias("text"),
@@ -136,13 +136,17 @@ def _flag_lines(lines: DataFrame) -> DataFrame:
 def parsed_lines(rows: DataFrame, dedupe: bool = True) -> DataFrame:
     """Customer and free text by position; lines too short for the text are dropped.
 
+    Repeated lines are dropped after the two fields are taken, so the shuffle
+    carries two strings instead of every field, and it is keyed by the request
+    key: the later join with the model replies on that key needs no new shuffle.
     ``dedupe=False`` is for input already unique per (source_file, line_no).
     """
-    data = rows.where(F.col("line_no") >= 2)
-    flagged = _flag_lines(distinct_lines(data) if dedupe else data)
+    flagged = _flag_lines(rows.where(F.col("line_no") >= 2))
+    if dedupe:
+        flagged = flagged.dropDuplicates(["request_key"])
     return flagged.where("has_text").select(
-        "source_file", "line_no", "form", F.coalesce("customer", F.lit("")).alias("customer"), "text", "source",
-        "received_at",
+        "source_file", "line_no", "request_key", "form", F.coalesce("customer", F.lit("")).alias("customer"),
+        "text", "source", "received_at",
     )
 
 
@@ -155,8 +159,7 @@ def request_key(source_file: Column | str, line_no: Column | str) -> Column:
 def model_input(parsed: DataFrame) -> DataFrame:
     """Answers worth classifying, redacted, as they are sent to the model."""
     return parsed.where(~is_trivial_feedback("text")).select(
-        "source_file", "line_no",
-        request_key("source_file", "line_no").alias("request_key"),
+        "source_file", "line_no", "request_key",
         "customer", scrub_pii("text").alias("text"), "source", "form", "received_at",
     )
 
@@ -199,6 +202,20 @@ def latest_replies(replies: DataFrame) -> DataFrame:
     )
 
 
+def latest_reply_per_key(replies: DataFrame, task: str) -> DataFrame:
+    """``request_key, reply``: the latest successful reply of each key of one task.
+
+    Grouping by the key alone (after the task filter) leaves the result
+    hash-partitioned by ``request_key``, ready for the join with the requests.
+    """
+    ok = F.col("reply").isNotNull()
+    return (
+        replies.where((F.col("task") == task) & ok)
+        .groupBy("request_key")
+        .agg(F.max_by("reply", F.struct("replied_at", "reply_id")).alias("reply"))
+    )
+
+
 def failed_requests(replies: DataFrame) -> DataFrame:
     """Per (task, request_key) whose every call failed: attempts and the latest error."""
     return (
@@ -214,9 +231,9 @@ def failed_requests(replies: DataFrame) -> DataFrame:
     )
 
 
-def attach_replies(inputs: DataFrame, latest: DataFrame, task: str = SURVEY_TASK) -> DataFrame:
-    """Backlog rows: model-input lines whose latest reply parses as kept."""
-    replies = latest.where(F.col("task") == task).select("request_key", "reply")
+def attach_replies(inputs: DataFrame, replies: DataFrame, task: str = SURVEY_TASK) -> DataFrame:
+    """Backlog rows: model-input lines whose latest successful reply parses as kept."""
+    replies = latest_reply_per_key(replies, task)
     return (
         inputs.join(replies, "request_key")
         .where(reply_is_kept("reply"))
@@ -228,7 +245,7 @@ def attach_replies(inputs: DataFrame, latest: DataFrame, task: str = SURVEY_TASK
 
 
 def backlog_from(rows: DataFrame, replies: DataFrame) -> DataFrame:
-    return attach_replies(model_input(parsed_lines(rows)), latest_replies(replies))
+    return attach_replies(model_input(parsed_lines(rows)), replies)
 
 
 def offline_classification(text: Column) -> Column:
@@ -253,12 +270,11 @@ def classify(inputs: DataFrame, backend: Backend = OfflineBackend()) -> DataFram
 
 def funnel(rows: DataFrame, replies: DataFrame) -> DataFrame:
     """Per export file: lines surviving each stage from reading to the backlog."""
-    lines = _flag_lines(distinct_lines(rows.where(F.col("line_no") >= 2)))
+    lines = _flag_lines(rows.where(F.col("line_no") >= 2)).dropDuplicates(["request_key"])
     trivial = F.col("has_text") & is_trivial_feedback("text")
     staged = lines.select(
         "source_file", "has_text", trivial.alias("trivial"),
-        (F.col("has_text") & ~trivial).alias("to_model"),
-        request_key("source_file", "line_no").alias("request_key"),
+        (F.col("has_text") & ~trivial).alias("to_model"), "request_key",
     )
     task = replies.where(F.col("task") == SURVEY_TASK)
     status = task.groupBy("request_key").agg(
@@ -312,7 +328,7 @@ def survey_files_strict_check(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def survey_lines_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parsed_lines(_rows(spark, tables_dir)).drop("received_at")
+    return parsed_lines(_rows(spark, tables_dir)).drop("request_key", "received_at")
 
 
 def survey_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from vocalyst.functions.text import (
     ustrip,
 )
 from vocalyst.operators.inference import Backend, OfflineBackend, call_model
-from vocalyst.plans.survey import latest_replies
+from vocalyst.plans.survey import latest_reply_per_key
 from vocalyst.sources.tables import read_table
 
 ROOT_MODULE = "Hauptordner"
@@ -84,9 +84,9 @@ def ticket_inputs(pages: DataFrame, min_chars: int = MIN_TICKET_CHARS, max_chars
     )
 
 
-def attach_extracts(inputs: DataFrame, latest: DataFrame) -> DataFrame:
-    """Tickets whose latest reply, stripped, is anything but exactly IRRELEVANT."""
-    replies = latest.where(F.col("task") == TICKET_TASK).select(
+def attach_extracts(inputs: DataFrame, replies: DataFrame) -> DataFrame:
+    """Tickets whose latest successful reply, stripped, is anything but exactly IRRELEVANT."""
+    replies = latest_reply_per_key(replies, TICKET_TASK).select(
         F.col("request_key").alias("path"), ustrip("reply").alias("reply")
     )
     return inputs.select("path", "module", "file_name").join(replies, "path").where(
@@ -95,7 +95,7 @@ def attach_extracts(inputs: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def extracts_from(files: DataFrame, replies: DataFrame) -> DataFrame:
-    return attach_extracts(ticket_inputs(page_texts(files)), latest_replies(replies))
+    return attach_extracts(ticket_inputs(page_texts(files)), replies)
 
 
 def inventory(files: DataFrame, replies: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def inventory(files: DataFrame, replies: DataFrame) -> DataFrame:
         (~F.is_valid_utf8(F.col("content").cast("string"))).alias("bad"),
     )
     inputs = ticket_inputs(page_texts(files))
-    extracts = attach_extracts(inputs, latest_replies(replies))
+    extracts = attach_extracts(inputs, replies)
     flags = (
         base.join(inputs.select("path", F.lit(True).alias("to_model")), "path", "left")
         .join(extracts.select("path", F.lit(True).alias("extracted")), "path", "left")

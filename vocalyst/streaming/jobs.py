@@ -125,7 +125,7 @@ def run_survey_backlog(spark: SparkSession, source: str, replies: DataFrame, out
     _use_rocksdb(spark)
     lines = read_stream(spark, source, max_files_per_trigger).dropDuplicates(["source_file", "line_no"])
     inputs = survey_plan.model_input(survey_plan.parsed_lines(lines, dedupe=False))
-    backlog = survey_plan.attach_replies(inputs, survey_plan.latest_replies(replies))
+    backlog = survey_plan.attach_replies(inputs, replies)
     writer = backlog.writeStream.outputMode("append").format("parquet").option("path", out)
     run_until_caught_up(writer, checkpoint)
     return spark.read.parquet(out)
