@@ -21,6 +21,7 @@ from vocalyst.functions.text import (
 )
 from vocalyst.operators.inference import Backend, OfflineBackend, call_model
 from vocalyst.plans.survey import latest_reply_per_key
+from vocalyst.session import spread
 from vocalyst.sources.tables import read_table
 
 ROOT_MODULE = "Hauptordner"
@@ -70,7 +71,8 @@ def is_html_name(path: Column) -> Column:
 def page_texts(files: DataFrame) -> DataFrame:
     """Module, file name and plain text of every ``.html`` file."""
     path = F.col("path")
-    return files.where(is_html_name(path)).select(
+    read = spread(files.where(is_html_name(path)).select("path", "content"))
+    return read.select(
         "path", module_of(path).alias("module"), file_name_of(path).alias("file_name"),
         html_to_text(F.col("content")).alias("text"),
     )

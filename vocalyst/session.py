@@ -90,3 +90,16 @@ def ship_package(spark: SparkSession) -> None:
     )
     sc.addPyFile(archive)
     setattr(sc, _SHIPPED_ATTR, True)
+
+
+def spread(df):
+    """Round-robin ``df`` over the cluster when it has fewer partitions than cores.
+
+    For CPU-heavy Python steps (HTML parsing, model calls, vector scoring) on an
+    input read as a few large splits. A large input already has enough
+    partitions and is left as it is, so no shuffle is added at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
