@@ -97,8 +97,11 @@ def spread(df):
 
     For CPU-heavy Python steps (HTML parsing, model calls, vector scoring) on an
     input read as a few large splits. A large input already has enough
-    partitions and is left as it is, so no shuffle is added at scale.
+    partitions and is left as it is, so no shuffle is added at scale. Streams
+    keep their micro-batch partitioning.
     """
+    if df.isStreaming:
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
