@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vocalyst.functions.sales import customer_type, round_half_even
-from vocalyst.functions.text import has_email, has_iban, has_phone
+from vocalyst.functions.text import has_email, has_iban, has_phone, ustrip
 from vocalyst.operators.ordinal import with_rank_by_count
 from vocalyst.plans.sales import typed_lines
 from vocalyst.sources.tables import read_table
@@ -201,3 +201,56 @@ def latest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def residual_pii_in_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return residual_pii(read_table(spark, tables_dir, "backlog_items"))
 
+
+
+# --- additional views -------------------------------------------------------------------
+
+THEMES_PER_MODULE = 3
+
+
+def module_themes(extracts: DataFrame, per_module: int = THEMES_PER_MODULE) -> DataFrame:
+    """Per product module, its most mentioned themes among the ticket extracts.
+
+    A theme is the first two words of an extract (article and subject, as in the
+    epic report). Per module the themes are ranked by mentions, ties by theme;
+    the window is pre-limited before its shuffle, so a large module stays cheap.
+    """
+    themed = extracts.select(
+        "module", F.regexp_extract(F.col("text"), r"^(\S+\s+\S+)", 1).alias("theme")
+    ).where(F.col("theme") != "")
+    counted = themed.groupBy("module", "theme").agg(F.count(F.lit(1)).alias("mentions"))
+    w = Window.partitionBy("module").orderBy(F.col("mentions").desc(), "theme")
+    return counted.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= per_module)
+
+
+def account_health(lines: DataFrame, backlog: DataFrame) -> DataFrame:
+    """Customers with both contracts and feedback: volume and discount beside feedback and bugs.
+
+    All contract lines of a customer count, with or without an article group.
+    Names are matched after Unicode stripping and lower-casing. Each side is
+    aggregated to one row per name before the join, so a customer with a large
+    share of all rows costs one row on each side.
+    """
+    def key(c: str) -> Column:
+        return F.lower(ustrip(c))
+
+    typed = typed_lines(lines, keep=["kunde"]).where(F.col("kunde").isNotNull())
+    contract = typed.groupBy(key("kunde").alias("customer")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        round_half_even(F.sum("revenue"), 2).cast("double").alias("net_volume"),
+        round_half_even(F.sum("discount_pct") / F.count(F.lit(1)), 2).cast("double").alias("avg_discount_pct"),
+    )
+    feedback = backlog.where(F.col("customer").isNotNull()).groupBy(key("customer").alias("customer")).agg(
+        F.count(F.lit(1)).alias("n_feedback"),
+        F.count(F.when(F.col("category") == BUG_CATEGORY, 1)).alias("n_bug"),
+    )
+    joined = contract.join(feedback, "customer").where(F.col("customer") != "")
+    return joined.select("customer", "n_lines", "net_volume", "avg_discount_pct", "n_feedback", "n_bug")
+
+
+def module_problem_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return module_themes(read_table(spark, tables_dir, "ticket_extracts"))
+
+
+def customer_account_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return account_health(read_table(spark, tables_dir, "contract_lines"), read_table(spark, tables_dir, "backlog_items"))
