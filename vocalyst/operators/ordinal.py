@@ -16,12 +16,6 @@ from vocalyst.session import materialize
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def with_ordinal(df: DataFrame, order_by: list[Column | str], name: str = "ordinal",
                  start: int = 0, num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` numbering the rows start, start+1, ... in ``order_by`` order.
@@ -29,18 +23,19 @@ def with_ordinal(df: DataFrame, order_by: list[Column | str], name: str = "ordin
     ``order_by`` should be a total order (end it with a unique key) so the result
     is deterministic. The range-partitioned, sorted rows are materialized once in
     the checkpoint folder; the partition counts and the numbering both read that
-    copy, so the input is computed and shuffled a single time. An explicit
-    partition count keeps adaptive execution from merging the range partitions.
+    copy, so the input is computed and shuffled a single time. Without an
+    explicit partition count, adaptive execution sizes the range partitions from
+    the data; the numbering then follows the materialized partitions.
     """
-    n = _partitions(df, num_partitions)
+    ranged = df.repartitionByRange(num_partitions, *order_by) if num_partitions else df.repartitionByRange(*order_by)
     ordered = materialize(
-        df.repartitionByRange(n, *order_by)
+        ranged
         .sortWithinPartitions(*order_by)
         .withColumn("_vo_mid", F.monotonically_increasing_id())
         .withColumn("_vo_part", F.shiftright(F.col("_vo_mid"), _LOCAL_BITS))
     )
     counts = ordered.groupBy("_vo_part").agg(F.count(F.lit(1)).alias("_vo_n"))
-    # At most n rows: one per partition.
+    # One row per partition.
     offsets = counts.select(
         "_vo_part",
         F.coalesce(
