@@ -233,3 +233,42 @@ def test_documents_fall_back_to_whole_rows(spark):
     table = spark.createDataFrame([(2, "x", 1.5), (1, "y", None)], "row_no long, name string, score double")
     got = [r.content for r in documents(table).orderBy("row_id").collect()]
     assert got == ['{"name":"y","score":""}', '{"name":"x","score":"1.5"}']
+
+
+def test_live_backlog_calls_the_model_once_per_line(spark, data_root, scratch_dir):
+    from vocalyst.operators.inference import CallableBackend
+
+    tables = str(data_root / "sf0.001")
+    rows = read_table(spark, tables, "survey_rows")
+    calls = spark.sparkContext.accumulator(0)
+
+    def factory():
+        def model(prompts):
+            """A made-up classifier: fails on prompts mentioning 'Export', else files everything as Usability."""
+            calls.add(len(prompts))
+            if any("Export" in p for p in prompts):
+                raise RuntimeError("timeout")
+            return ["KATEGORIE: Usability | TEXT: " + p.rsplit("\n", 1)[-1][:40] for p in prompts]
+
+        return model
+
+    reply_table, out = str(scratch_dir / "replies"), str(scratch_dir / "backlog")
+    backlog = survey.run_live_backlog(rows, reply_table, out, CallableBackend(factory=factory, batch_size=1))
+    inputs = survey.model_input(survey.parsed_lines(rows))
+    stored = spark.read.parquet(reply_table)
+    assert calls.value == inputs.count() == stored.count()
+    failed = stored.where(F.col("reply").isNull()).count()
+    assert failed > 0 and stored.where(F.col("error").isNotNull()).count() == failed
+    assert backlog.count() == inputs.count() - failed
+    assert calls.value == inputs.count()  # building the backlog did not call the model again
+    assert read_csv_lenient(spark, out).columns == ["Kunde", "Kategorie", "Original-Wortlaut (Freitext)", "Quelle"]
+
+
+def test_live_extracts_with_offline_backend(spark, data_root, scratch_dir):
+    tables = str(data_root / "sf0.001")
+    files = read_table(spark, tables, "ticket_files")
+    extracts = tickets.run_live_extracts(files, str(scratch_dir / "replies"), str(scratch_dir / "extracts"))
+    assert extracts.count() > 0
+    assert extracts.where(F.col("text") == "IRRELEVANT").count() == 0
+    header = read_csv_lenient(spark, str(scratch_dir / "extracts")).columns
+    assert header == ["Ordner / Modul", "Quelle (Dateiname)", "Kategorie", "Original-Wortlaut (Freitext)"]

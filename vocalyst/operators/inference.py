@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from vocalyst.session import ship_package
+from vocalyst.session import materialize, ship_package
 
 ModelFn = Callable[[list[str]], list[str]]
 
@@ -106,3 +106,36 @@ def split_failures(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok = replies.where(F.col("reply").isNotNull())
     failed = replies.where(F.col("reply").isNull())
     return ok, failed
+
+
+REPLY_TABLE_COLUMNS = ["reply_id", "task", "request_key", "reply", "error", "replied_at"]
+
+
+def store_replies(calls: DataFrame, table: str, task: str) -> DataFrame:
+    """Append one stored row per model call to the reply table at ``table`` and return the table.
+
+    ``calls`` has ``request_key``, ``reply`` and ``error``. The calls are written
+    once, so every later step (parsing, joining, counting failures) reads stored
+    replies and no model is called again. Reply ids continue after the largest
+    stored id.
+    """
+    from vocalyst.operators.ordinal import with_ordinal
+
+    spark = calls.sparkSession
+    # Run the calls exactly once: numbering samples and shuffles its input, which
+    # would otherwise evaluate the model step more than once.
+    calls = materialize(calls.select("request_key", "reply", "error"))
+    try:
+        start = spark.read.parquet(table).agg(F.max("reply_id")).first()[0] or 0
+    except Exception as exc:  # no table yet
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+        start = 0
+    rows = calls.select("request_key", "reply", "error")
+    numbered = with_ordinal(rows, ["request_key"], name="reply_id", start=start + 1)
+    stored = numbered.select(
+        "reply_id", F.lit(task).alias("task"), "request_key", "reply", "error",
+        F.current_timestamp().alias("replied_at"),
+    )
+    stored.write.mode("append").parquet(table)
+    return spark.read.parquet(table)

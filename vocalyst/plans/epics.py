@@ -25,10 +25,10 @@ from vocalyst.functions.text import CATEGORIES
 from vocalyst.operators.inference import Backend, CallableBackend, OfflineBackend, call_model
 from vocalyst.operators.ordinal import with_ordinal
 from vocalyst.operators.tree_reduce import tree_reduce
-from vocalyst.plans.survey import BACKLOG_HEADERS, backlog_from
-from vocalyst.plans.tickets import EXTRACT_HEADERS, extracts_from
+from vocalyst.plans.survey import backlog_from, write_backlog
+from vocalyst.plans.tickets import EXTRACT_HEADERS, extracts_from, write_extracts
 from vocalyst.session import work_dir
-from vocalyst.sources.csv import read_csv_lenient, write_csv
+from vocalyst.sources.csv import read_csv_lenient
 from vocalyst.sources.publish import publish_path
 from vocalyst.sources.reports import store_reports
 from vocalyst.sources.tables import read_table
@@ -300,8 +300,8 @@ def refresh(spark: SparkSession, rows: DataFrame, files: DataFrame, replies: Dat
     3. publication of the backlog this run wrote (an empty backlog is not published).
     """
     backlog_path, extracts_path = f"{out_dir}/backlog_csv", f"{out_dir}/extracts_csv"
-    wrote_backlog = write_csv(backlog_from(rows, replies), backlog_path, BACKLOG_HEADERS, skip_empty=True)
-    wrote_extracts = write_csv(extracts_from(files, replies), extracts_path, EXTRACT_HEADERS, skip_empty=True)
+    wrote_backlog = write_backlog(backlog_from(rows, replies), backlog_path)
+    wrote_extracts = write_extracts(extracts_from(files, replies), extracts_path)
     n_backlog = read_csv_lenient(spark, backlog_path).count() if wrote_backlog else 0
     n_extracts = 0
     if wrote_extracts:

@@ -26,7 +26,8 @@ from vocalyst.functions.text import (
     scrub_pii,
     ustrip,
 )
-from vocalyst.operators.inference import Backend, OfflineBackend, call_model
+from vocalyst.operators.inference import Backend, OfflineBackend, call_model, store_replies
+from vocalyst.sources.csv import write_csv
 from vocalyst.sources.publish import clean_headers
 from vocalyst.sources.tables import read_table
 
@@ -294,6 +295,24 @@ def funnel(rows: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def write_backlog(backlog: DataFrame, path: str) -> bool:
+    """Write the backlog as ``;`` CSV with its German headers; an empty backlog keeps the previous file."""
+    return write_csv(backlog, path, BACKLOG_HEADERS, skip_empty=True)
+
+
+def run_live_backlog(rows: DataFrame, reply_table: str, out_path: str, backend: Backend = OfflineBackend()) -> DataFrame:
+    """Classify every model-input line once, store the replies, and write the backlog from them.
+
+    Personal data is redacted before the model call; failed calls are stored with
+    their error and skipped, and the run continues.
+    """
+    inputs = model_input(parsed_lines(rows))
+    stored = store_replies(classify(inputs, backend), reply_table, SURVEY_TASK)
+    backlog = attach_replies(inputs, stored)
+    write_backlog(backlog, out_path)
+    return backlog
+
+
 def publishable(backlog: DataFrame) -> DataFrame:
     """Backlog columns under their German headers (cleaned later by publication)."""
     return backlog.select(*[F.col(c).alias(h) for c, h in BACKLOG_HEADERS.items()])

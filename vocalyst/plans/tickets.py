@@ -19,9 +19,10 @@ from vocalyst.functions.text import (
     scrub_pii,
     ustrip,
 )
-from vocalyst.operators.inference import Backend, OfflineBackend, call_model
+from vocalyst.operators.inference import Backend, OfflineBackend, call_model, store_replies
 from vocalyst.plans.survey import latest_reply_per_key
 from vocalyst.session import spread
+from vocalyst.sources.csv import write_csv
 from vocalyst.sources.tables import read_table
 
 ROOT_MODULE = "Hauptordner"
@@ -134,9 +135,20 @@ def extract_problems(inputs: DataFrame, backend: Backend = OfflineBackend()) ->
     return call_model(inputs, prompt, ["path"], backend, offline_extraction(F.col("text")))
 
 
-def extract_csv_frame(extracts: DataFrame) -> DataFrame:
-    """Extract columns under their German CSV headers."""
-    return extracts.select(*[F.col(c).alias(h) for c, h in EXTRACT_HEADERS.items()])
+def write_extracts(extracts: DataFrame, path: str) -> bool:
+    """Write the extracts as ``;`` CSV with their German headers; none keeps the previous file."""
+    return write_csv(extracts, path, EXTRACT_HEADERS, skip_empty=True)
+
+
+def run_live_extracts(files: DataFrame, reply_table: str, out_path: str,
+                      backend: Backend = OfflineBackend()) -> DataFrame:
+    """Ask the model once per ticket input, store the replies, and write the extracts from them."""
+    inputs = ticket_inputs(page_texts(files))
+    calls = extract_problems(inputs, backend).withColumnRenamed("path", "request_key")
+    stored = store_replies(calls, reply_table, TICKET_TASK)
+    extracts = attach_extracts(inputs, stored)
+    write_extracts(extracts, out_path)
+    return extracts
 
 
 # --- jobs over a folder of input tables ------------------------------------------------

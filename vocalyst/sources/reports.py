@@ -24,7 +24,8 @@ def store_reports(spark: SparkSession, store: str, kind: str, markdown: DataFram
                   created_at: dt.datetime | None = None) -> DataFrame:
     """Append the ``markdown`` column of each row as a new report of ``kind``.
 
-    Ids continue after the largest stored id. Returns the stored rows.
+    Ids continue after the largest stored id. Returns the new rows as read back
+    from the store, so a report written by a model is not generated again.
     """
     existing = load_reports(spark, store)
     next_id = existing.agg(F.coalesce(F.max("report_id"), F.lit(0)).alias("m")).first()["m"]
@@ -34,7 +35,7 @@ def store_reports(spark: SparkSession, store: str, kind: str, markdown: DataFram
         F.lit(kind).alias("kind"), F.lit(when).cast("timestamp").alias("created_at"), "markdown",
     )
     new.write.mode("append").parquet(store)
-    return new
+    return spark.read.parquet(store).where(F.col("report_id") > F.lit(next_id))
 
 
 def _single_order():
