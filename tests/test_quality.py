@@ -101,7 +101,7 @@ def test_category_classifier_accuracy(spark, tables):
     assert right >= 0.75 * n
 
 
-def test_top_themes_contract(spark, tables):
+def test_top_themes_rules(spark, tables):
     backlog = read_table(spark, tables, "backlog_items")
     counts = {r.category: r.n for r in backlog.groupBy("category").agg(F.count(F.lit(1)).alias("n")).collect()}
     got = dashboard.top_themes(spark, tables).collect()

@@ -148,14 +148,17 @@ def report_answers(turns: DataFrame, reports: DataFrame, backend: Backend = Offl
 
 
 def conversation_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per conversation, the ordered messages that form the model's input."""
     return histories(read_table(spark, tables_dir, "chat_turns"))
 
 
 def visible_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transcript a user sees: user and assistant turns without retrieved context."""
     return visible(read_table(spark, tables_dir, "chat_turns"))
 
 
 def feedback_qa_answers(spark: SparkSession, tables_dir: str, backend: Backend = OfflineBackend()) -> DataFrame:
+    """Grounded answers to chat questions from retrieved feedback, refusals without hits."""
     return qa_answers(
         read_table(spark, tables_dir, "chat_questions"), read_table(spark, tables_dir, "feedback_vectors"),
         read_table(spark, tables_dir, "chat_turns"), backend,
@@ -163,4 +166,5 @@ def feedback_qa_answers(spark: SparkSession, tables_dir: str, backend: Backend =
 
 
 def report_chat_answers(spark: SparkSession, tables_dir: str, backend: Backend = OfflineBackend()) -> DataFrame:
+    """Answers to follow-up questions about a stored report, with the report as context."""
     return report_answers(read_table(spark, tables_dir, "chat_turns"), read_table(spark, tables_dir, "reports"), backend)

@@ -159,46 +159,56 @@ def residual_pii(backlog: DataFrame) -> DataFrame:
 
 
 def backlog_counts_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published survey feedback per customer, largest first."""
     return counts_by(read_table(spark, tables_dir, "backlog_items"), "customer")
 
 
 def extract_counts_by_module(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published ticket extracts per product module, largest first."""
     return counts_by(read_table(spark, tables_dir, "ticket_extracts"), "module")
 
 
 def backlog_drill_down(spark: SparkSession, tables_dir: str, value: str | None = DEFAULT_CUSTOMER) -> DataFrame:
+    """All published survey feedback of one customer (exact match)."""
     df = read_table(spark, tables_dir, "backlog_items").select("row_no", "customer", "category", "text", "source")
     return drill_down(df, "customer", value, drop=["category"])
 
 
 def ticket_drill_down(spark: SparkSession, tables_dir: str, value: str | None = DEFAULT_MODULE) -> DataFrame:
+    """All published ticket extracts of one module (exact match)."""
     df = read_table(spark, tables_dir, "ticket_extracts").select("row_no", "module", "file_name", "category", "text")
     return drill_down(df, "module", value, drop=["module", "category"])
 
 
 def drill_down_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer values offered for drill-down, most frequent first."""
     return dimension_values(read_table(spark, tables_dir, "backlog_items"), "customer")
 
 
 def top_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest feedback categories with customers affected and example quotes."""
     return themes(read_table(spark, tables_dir, "backlog_items"))
 
 
 def feedback_by_customer_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published feedback per customer type and category."""
     return feedback_by_type(read_table(spark, tables_dir, "backlog_items"))
 
 
 def icp_with_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contract volume and discount per customer type beside feedback and bug counts."""
     return icp_beside_feedback(
         read_table(spark, tables_dir, "contract_lines"), read_table(spark, tables_dir, "backlog_items")
     )
 
 
 def latest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest theme and sales report, or a notice when one is missing."""
     return latest_per_kind(read_table(spark, tables_dir, "reports"))
 
 
 def residual_pii_in_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published backlog rows whose text still holds personal data."""
     return residual_pii(read_table(spark, tables_dir, "backlog_items"))
 
 
@@ -249,8 +259,10 @@ def account_health(lines: DataFrame, backlog: DataFrame) -> DataFrame:
 
 
 def module_problem_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product module, its most mentioned problem themes among ticket extracts."""
     return module_themes(read_table(spark, tables_dir, "ticket_extracts"))
 
 
 def customer_account_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers in both contracts and feedback: account value beside complaints."""
     return account_health(read_table(spark, tables_dir, "contract_lines"), read_table(spark, tables_dir, "backlog_items"))

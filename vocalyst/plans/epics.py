@@ -256,18 +256,22 @@ def _extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-null ticket extract texts in file order, cut into batches of 50."""
     return batches(_extracts(spark, tables_dir))
 
 
 def report_ticket_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The totals the theme report states: tickets, texts analysed, batches."""
     return totals(_extracts(spark, tables_dir))
 
 
 def batch_summaries(spark: SparkSession, tables_dir: str, backend: Backend = OfflineBackend()) -> DataFrame:
+    """Per batch of 50 extracts, its most frequent problems."""
     return summaries(_extracts(spark, tables_dir), backend)
 
 
 def batch_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful batch summaries in order under batch headers, the input of the final reduce."""
     return notes(summaries(_extracts(spark, tables_dir)))
 
 
@@ -288,6 +292,7 @@ def epic_report(spark: SparkSession, tables_dir: str, backend: Backend = Offline
 
 
 def category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn the feedback category from backlog texts; predictions for held-out rows."""
     return classify_holdout(read_table(spark, tables_dir, "backlog_items"),
                             work_dir(spark, "models") + "/category_classifier")
 
@@ -324,6 +329,7 @@ def refresh(spark: SparkSession, rows: DataFrame, files: DataFrame, replies: Dat
 
 
 def feedback_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduled feedback run: extract, summarise, publish; reports what each step wrote."""
     return refresh(
         spark, read_table(spark, tables_dir, "survey_rows"), read_table(spark, tables_dir, "ticket_files"),
         read_table(spark, tables_dir, "model_replies"), work_dir(spark, "feedback-refresh"),

@@ -244,6 +244,7 @@ def _chat_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feedback_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backlog and ticket extracts as numbered searchable documents."""
     return documents(read_table(spark, tables_dir, "backlog_items"), read_table(spark, tables_dir, "ticket_extracts"))
 
 
@@ -255,36 +256,44 @@ def embed_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similarity_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per chat question, up to 12 feedback documents with relevance at least 0.42."""
     return search(_questions(_chat_questions(spark, tables_dir)), _docs(_vectors(spark, tables_dir)))
 
 
 def similarity_search_cosine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same top-12 retrieval with cosine similarity."""
     return search(_questions(_chat_questions(spark, tables_dir)), _docs(_vectors(spark, tables_dir)), metric="cosine")
 
 
 def unanswered_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions without a relevant enough document, refused before the chat model."""
     questions = _chat_questions(spark, tables_dir)
     return unanswered(questions, search(_questions(questions), _docs(_vectors(spark, tables_dir))))
 
 
 def retrieval_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per answerable question, the prompt with its hits as numbered citations."""
     questions = _chat_questions(spark, tables_dir)
     vectors = _vectors(spark, tables_dir)
     return prompts(questions, search(_questions(questions), _docs(vectors)), vectors)
 
 
 def question_relevance_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per question, documents above the threshold and the best match, for tuning retrieval."""
     return relevance_profile(_questions(_chat_questions(spark, tables_dir)), _docs(_vectors(spark, tables_dir)))
 
 
 def approx_similarity_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-12 retrieval through an inverted-file index for very large tables."""
     return ivf_search(_questions(_chat_questions(spark, tables_dir)), _docs(_vectors(spark, tables_dir)))
 
 
 def similar_feedback_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-identical feedback (connected by relevance at least 0.42)."""
     vectors = _docs(_vectors(spark, tables_dir))
     return connected_components(vectors.select("row_id"), similarity_edges(vectors))
 
 
 def topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k-means topics of the feedback vectors."""
     return topics(_vectors(spark, tables_dir))

@@ -339,53 +339,66 @@ def _replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def survey_lines_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survey lines padded to their file's header width; over-long lines skipped."""
     return lenient_lines(_rows(spark, tables_dir))
 
 
 def survey_files_strict_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per survey export: header width, line counts and whether a strict read succeeds."""
     return strict_check(_rows(spark, tables_dir))
 
 
 def survey_lines_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer and free text of each survey line, taken by position."""
     return parsed_lines(_rows(spark, tables_dir)).drop("request_key", "received_at")
 
 
 def survey_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survey answers worth classifying, redacted, as sent to the model."""
     return model_input(parsed_lines(_rows(spark, tables_dir))).drop("form", "received_at")
 
 
 def pii_exposure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per survey export, answers containing e-mail, phone-like or IBAN patterns."""
     return pii_exposure(parsed_lines(_rows(spark, tables_dir)))
 
 
 def parsed_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored survey replies parsed into category and summary."""
     return parse_replies(_replies(spark, tables_dir))
 
 
 def latest_model_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reply to use per model request: its latest successful call."""
     return latest_replies(_replies(spark, tables_dir))
 
 
 def model_call_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model requests whose every call failed, for a retry."""
     return failed_requests(_replies(spark, tables_dir))
 
 
 def survey_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survey exports to the classified feedback backlog, from the stored model replies."""
     return backlog_from(_rows(spark, tables_dir), _replies(spark, tables_dir))
 
 
 def survey_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per survey export, the lines surviving each stage up to the backlog."""
     return funnel(_rows(spark, tables_dir), _replies(spark, tables_dir))
 
 
 def survey_classify_live(spark: SparkSession, tables_dir: str, backend: Backend = OfflineBackend()) -> DataFrame:
+    """Classify every survey model input with a model backend."""
     return classify(model_input(parsed_lines(_rows(spark, tables_dir))), backend)
 
 
 def backlog_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The survey backlog under warehouse-safe column names."""
     return clean_headers(publishable(survey_backlog(spark, tables_dir)))
 
 
 def weekly_feedback_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classified survey answers and customers per arrival week and form, kept current by a stream."""
     return weekly_volume(model_input(parsed_lines(_rows(spark, tables_dir))))
 

@@ -159,20 +159,25 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ticket_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Module, file name and plain text of every HTML ticket."""
     return page_texts(_files(spark, tables_dir))
 
 
 def ticket_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket texts as sent to the problem extractor: redacted, long enough, cut to 3,000 characters."""
     return ticket_inputs(page_texts(_files(spark, tables_dir)))
 
 
 def ticket_problem_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HTML tickets to problem statements per module, from the stored model replies."""
     return extracts_from(_files(spark, tables_dir), read_table(spark, tables_dir, "model_replies"))
 
 
 def ticket_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per module: ticket files found, read, with bad bytes, sent to the model and extracted."""
     return inventory(_files(spark, tables_dir), read_table(spark, tables_dir, "model_replies"))
 
 
 def ticket_extract_live(spark: SparkSession, tables_dir: str, backend: Backend = OfflineBackend()) -> DataFrame:
+    """Ask a model backend for each ticket's concrete problem."""
     return extract_problems(ticket_inputs(page_texts(_files(spark, tables_dir))), backend)

@@ -193,32 +193,38 @@ def _run_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def feedback_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-customer feedback counts kept current while backlog rows arrive."""
     out, ckpt = _run_dirs(spark, "feedback-counts")
     return run_feedback_counts(spark, table_path(tables_dir, "backlog_items"), out, ckpt)
 
 
 def sales_icp_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ICP matrix kept current while contract lines arrive."""
     out, ckpt = _run_dirs(spark, "sales-icp")
     return run_sales_icp(spark, table_path(tables_dir, "contract_lines"), out, ckpt)
 
 
 def survey_backlog_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The backlog built continuously as survey lines arrive."""
     out, ckpt = _run_dirs(spark, "survey-backlog")
     replies = spark.read.parquet(table_path(tables_dir, "model_replies"))
     return run_survey_backlog(spark, table_path(tables_dir, "survey_rows"), replies, out, ckpt)
 
 
 def ticket_extracts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Problem extracts appended as ticket files land."""
     out, ckpt = _run_dirs(spark, "ticket-extracts")
     replies = spark.read.parquet(table_path(tables_dir, "model_replies"))
     return run_ticket_extracts(spark, table_path(tables_dir, "ticket_files"), replies, out, ckpt)
 
 
 def weekly_feedback_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classified survey answers and customers per arrival week and form, kept current by a stream."""
     out, ckpt = _run_dirs(spark, "weekly-volume")
     return run_weekly_volume(spark, table_path(tables_dir, "survey_rows"), out, ckpt)
 
 
 def reply_failure_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly model call volume and failures per task, kept current by a stream."""
     out, ckpt = _run_dirs(spark, "reply-monitor")
     return run_reply_monitor(spark, table_path(tables_dir, "model_replies"), out, ckpt)
