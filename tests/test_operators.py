@@ -150,11 +150,28 @@ def test_upsert_keeps_latest_and_is_idempotent(spark, scratch_dir):
     upsert(first, table, ["f", "r"], "t")
     second = spark.createDataFrame([("a", 2, "z", 2), ("a", 3, "w", 2), ("a", 3, "w", 2)],
                                    "f string, r long, v string, t long")
-    once = sorted(tuple(r) for r in upsert(second, table, ["f", "r"], "t").collect())
-    twice = sorted(tuple(r) for r in upsert(second, table, ["f", "r"], "t").collect())
+    once = sorted(tuple(r) for r in upsert(second, table, ["f", "r"], "t").select("f", "r", "v", "t").collect())
+    twice = sorted(tuple(r) for r in upsert(second, table, ["f", "r"], "t").select("f", "r", "v", "t").collect())
     assert once == twice == [("a", 1, "x", 1), ("a", 2, "z", 2), ("a", 3, "w", 2)]
 
 
+def test_upsert_rewrites_only_touched_buckets(spark, scratch_dir):
+    from pathlib import Path
+
+    table = str(scratch_dir / "lines")
+    files = [(f"file{i}", r, f"v{i}", 1) for i in range(20) for r in range(3)]
+    upsert(spark.createDataFrame(files, "f string, r long, v string, t long"), table, ["f", "r"], "t", buckets=8)
+    before = {p: p.stat().st_mtime_ns for p in Path(table).rglob("*.parquet")}
+    reload = spark.createDataFrame([("file3", 0, "new", 2), ("file3", 9, "added", 2)], "f string, r long, v string, t long")
+    result = {(r.f, r.r): r.v for r in upsert(reload, table, ["f", "r"], "t", buckets=8).collect()}
+    after = {p: p.stat().st_mtime_ns for p in Path(table).rglob("*.parquet")}
+    assert len(result) == 61 and result[("file3", 0)] == "new" and result[("file3", 9)] == "added"
+    assert result[("file4", 1)] == "v4"
+    kept = [p for p in before if p in after and before[p] == after[p]]
+    touched_dirs = {p.parent for p in after if p not in before}
+    assert len(touched_dirs) == 1 and kept and all(p.parent not in touched_dirs for p in kept)
+
+
 def test_tree_reduce_runs_several_levels(spark):
     nodes = spark.createDataFrame([(i, 1) for i in range(30)], "node long, n long")
     root, levels = tree_reduce(nodes, 30, lambda df: df.groupBy("node").agg(F.sum("n").alias("n")), fan_in=3)

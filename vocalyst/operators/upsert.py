@@ -1,10 +1,15 @@
-"""Keyed upsert into a versioned Parquet table.
-
-The current table and the new rows are combined and reduced to one row per key,
-the row with the greatest ``order_by`` value winning (the whole row breaks
-ties, so the result does not depend on arrival order). The reduction is a
-partial and final ``max`` per key, so repeated keys collapse before the shuffle.
-The result is written as the next version; merging the same input again yields
+"""Keyed upsert into a bucketed Parquet table.
+
+The target table is partitioned by a hash bucket of one key column (for contract
+lines, the source file). A merge reads only the buckets its input touches,
+reduces current and new rows to one row per key (the greatest ``order_by`` wins,
+the whole row breaks ties, so arrival order does not matter), and replaces just
+those bucket folders with dynamic partition overwrite. Reloading one workbook
+therefore rewrites one bucket, not the table. The reduction is a partial and
+final ``max`` per key, so repeated keys collapse before the shuffle.
+
+The merged rows are materialized in the checkpoint folder before the write, so
+the job never reads files it is replacing. Merging the same input again yields
 the same rows.
 """
 
@@ -13,7 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vocalyst.sources.versions import complete_versions, read_latest, write_next
+from vocalyst.session import materialize
+
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order_by: str) -> DataFrame:
@@ -25,11 +33,29 @@ def latest_per_key(df: DataFrame, keys: list[str], order_by: str) -> DataFrame:
     ).select(*df.columns)
 
 
-def upsert(updates: DataFrame, table: str, keys: list[str], order_by: str) -> DataFrame:
-    """Merge ``updates`` into ``table`` and return the new current version."""
+def _exists(df: DataFrame, path: str) -> bool:
+    jvm = df.sparkSession.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def upsert(updates: DataFrame, table: str, keys: list[str], order_by: str, bucket_by: str | None = None,
+           buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Merge ``updates`` into the bucketed table at ``table`` and return the current table."""
     spark = updates.sparkSession
-    combined = updates
-    if complete_versions(spark, table):
-        combined = read_latest(spark, table).select(*updates.columns).unionByName(updates)
-    write_next(latest_per_key(combined, keys, order_by), table)
-    return read_latest(spark, table)
+    bucket = F.pmod(F.xxhash64(F.col(bucket_by or keys[0])), F.lit(buckets)).cast("int")
+    staged = materialize(updates.withColumn(BUCKET, bucket))
+    # At most ``buckets`` values.
+    touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+    combined = staged
+    if touched and _exists(updates, table):
+        current = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
+        combined = current.select(*staged.columns).unionByName(staged)
+    merged = materialize(latest_per_key(combined, keys + [BUCKET], order_by))
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(table)
+    )
+    return spark.read.parquet(table).drop(BUCKET)
