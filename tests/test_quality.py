@@ -65,7 +65,9 @@ def collections_count(rows):
     return counts
 
 
-def test_similar_groups_match_brute_force(spark, tables):
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_similar_groups_match_brute_force(spark, data_root, folder):
+    tables = str(data_root / folder)
     vecs = read_table(spark, tables, "feedback_vectors").orderBy("row_id").collect()
     ids = np.array([r.row_id for r in vecs])
     m = np.array([r.embedding for r in vecs], dtype=np.float32).astype(np.float64)
@@ -141,3 +143,16 @@ def test_epic_report_opens_with_ticket_total(spark, tables):
     assert report.kind == "epics"
     assert f"Analysiert wurden {extracts.count()} Tickets." in report.markdown
     assert report.markdown.count("\n## ") == 5
+
+
+@pytest.mark.parametrize("metric", ["euclidean", "cosine"])
+def test_pruned_search_is_exact(spark, data_root, metric):
+    from vocalyst.operators.similarity import pruned_search, search
+
+    tables = str(data_root / "sf0.1")
+    q = read_table(spark, tables, "chat_questions").select("query_id", "embedding")
+    v = read_table(spark, tables, "feedback_vectors").select("row_id", "embedding")
+    broadcast = {tuple(r) for r in search(q, v, metric=metric).collect()}
+    blocked = {tuple(r) for r in search(q, v, metric=metric, doc_blocks=3, query_blocks=2).collect()}
+    pruned = {tuple(r) for r in pruned_search(q, v, metric=metric).collect()}
+    assert broadcast == blocked == pruned and broadcast

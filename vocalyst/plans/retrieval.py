@@ -26,7 +26,7 @@ from vocalyst.operators.similarity import (
     rank_hits,
     relevance_profile,
     search,
-    similarity_edges,
+    pruned_similarity_edges,
 )
 from vocalyst.session import ship_package, work_dir
 from vocalyst.sources.tables import read_table
@@ -184,7 +184,8 @@ def ivf_search(questions: DataFrame, docs: DataFrame, k: int = DEFAULT_K, thresh
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
     splits = sizes.select("cluster", F.greatest(F.lit(1), F.ceil(F.col("n") / docs_per_block)).alias("n_blocks"))
     doc_keyed = assigned.join(F.broadcast(splits), "cluster").select(
-        F.col("cluster").alias("_cluster"), F.pmod(F.xxhash64("row_id"), F.col("n_blocks")).alias("_block"),
+        F.col("cluster").cast("int").alias("_cluster"),
+        F.pmod(F.xxhash64("row_id"), F.col("n_blocks")).cast("int").alias("_block"),
         "row_id", F.col("embedding").alias("d_vec"),
     )
     n_probe = min(probes, c)
@@ -210,8 +211,8 @@ def ivf_search(questions: DataFrame, docs: DataFrame, k: int = DEFAULT_K, thresh
     q_keyed = (
         q_probed.select("query_id", "embedding", F.explode("probes").alias("cluster"))
         .join(F.broadcast(splits), "cluster")
-        .select(F.col("cluster").alias("_cluster"),
-                F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("_block"),
+        .select(F.col("cluster").cast("int").alias("_cluster"),
+                F.explode(F.sequence(F.lit(0), (F.col("n_blocks") - 1).cast("int"))).alias("_block"),
                 "query_id", F.col("embedding").alias("q_vec"))
     )
     kernel = _hits_kernel(k, threshold, metric, all_pairs=False)
@@ -291,7 +292,7 @@ def approx_similarity_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_feedback_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-identical feedback (connected by relevance at least 0.42)."""
     vectors = _docs(_vectors(spark, tables_dir))
-    return connected_components(vectors.select("row_id"), similarity_edges(vectors))
+    return connected_components(vectors.select("row_id"), pruned_similarity_edges(vectors))
 
 
 def topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
