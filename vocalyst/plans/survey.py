@@ -234,7 +234,12 @@ def failed_requests(replies: DataFrame) -> DataFrame:
 
 def attach_replies(inputs: DataFrame, replies: DataFrame, task: str = SURVEY_TASK) -> DataFrame:
     """Backlog rows: model-input lines whose latest successful reply parses as kept."""
-    replies = latest_reply_per_key(replies, task)
+    return attach_latest(inputs, latest_reply_per_key(replies, task))
+
+
+def attach_latest(inputs: DataFrame, latest: DataFrame) -> DataFrame:
+    """:func:`attach_replies` with the per-key latest replies already computed."""
+    replies = latest
     return (
         inputs.join(replies, "request_key")
         .where(reply_is_kept("reply"))

@@ -89,9 +89,12 @@ def ticket_inputs(pages: DataFrame, min_chars: int = MIN_TICKET_CHARS, max_chars
 
 def attach_extracts(inputs: DataFrame, replies: DataFrame) -> DataFrame:
     """Tickets whose latest successful reply, stripped, is anything but exactly IRRELEVANT."""
-    replies = latest_reply_per_key(replies, TICKET_TASK).select(
-        F.col("request_key").alias("path"), ustrip("reply").alias("reply")
-    )
+    return attach_latest_extracts(inputs, latest_reply_per_key(replies, TICKET_TASK))
+
+
+def attach_latest_extracts(inputs: DataFrame, latest: DataFrame) -> DataFrame:
+    """:func:`attach_extracts` with the per-key latest replies already computed."""
+    replies = latest.select(F.col("request_key").alias("path"), ustrip("reply").alias("reply"))
     return inputs.select("path", "module", "file_name").join(replies, "path").where(
         F.col("reply") != F.lit(IRRELEVANT)
     ).select("path", "module", "file_name", F.lit(EXTRACT_CATEGORY).alias("category"), F.col("reply").alias("text"))

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from vocalyst.plans import sales as sales_plan
 from vocalyst.plans import survey as survey_plan
 from vocalyst.plans import tickets as tickets_plan
-from vocalyst.session import work_dir
+from vocalyst.session import materialize, work_dir
 from vocalyst.sources.tables import table_path
 from vocalyst.sources.versions import read_latest, write_version
 
@@ -123,9 +123,11 @@ def run_survey_backlog(spark: SparkSession, source: str, replies: DataFrame, out
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Backlog rows appended as survey lines arrive; each (source_file, line_no) once."""
     _use_rocksdb(spark)
+    # The static side is reduced to one reply per key once, not in every micro-batch.
+    latest = materialize(survey_plan.latest_reply_per_key(replies, survey_plan.SURVEY_TASK))
     lines = read_stream(spark, source, max_files_per_trigger).dropDuplicates(["source_file", "line_no"])
     inputs = survey_plan.model_input(survey_plan.parsed_lines(lines, dedupe=False))
-    backlog = survey_plan.attach_replies(inputs, replies)
+    backlog = survey_plan.attach_latest(inputs, latest)
     writer = backlog.writeStream.outputMode("append").format("parquet").option("path", out)
     run_until_caught_up(writer, checkpoint)
     return spark.read.parquet(out)
@@ -135,8 +137,9 @@ def run_ticket_extracts(spark: SparkSession, source: str, replies: DataFrame, ou
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Problem extracts appended as ticket files land; each path once."""
     _use_rocksdb(spark)
+    latest = materialize(survey_plan.latest_reply_per_key(replies, tickets_plan.TICKET_TASK))
     files = read_stream(spark, source, max_files_per_trigger).dropDuplicates(["path"])
-    extracts = tickets_plan.extracts_from(files, replies)
+    extracts = tickets_plan.attach_latest_extracts(tickets_plan.ticket_inputs(tickets_plan.page_texts(files)), latest)
     writer = extracts.writeStream.outputMode("append").format("parquet").option("path", out)
     run_until_caught_up(writer, checkpoint)
     return spark.read.parquet(out)
