@@ -224,13 +224,20 @@ def ivf_search(questions: DataFrame, docs: DataFrame, k: int = DEFAULT_K, thresh
     return rank_hits(partial, k)
 
 
-def topics(vectors: DataFrame, k: int = DEFAULT_TOPICS, seed: int = 7) -> DataFrame:
-    """k-means topics of the feedback vectors: row_id, topic, topic_size, distance to centre."""
+def topic_model(vectors: DataFrame, k: int = DEFAULT_TOPICS, seed: int = 7):
+    """Fitted k-means model of the feedback vectors (MLlib, distributed Lloyd iterations)."""
+    feats = vectors.select(array_to_vector("embedding").alias("features"))
+    return KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic", maxIter=30).fit(feats)
+
+
+def topics(vectors: DataFrame, k: int = DEFAULT_TOPICS, seed: int = 7, model=None) -> DataFrame:
+    """k-means topics of the feedback vectors: row_id, topic (nearest centre) and topic size."""
+    model = model or topic_model(vectors, k, seed)
     feats = vectors.select("row_id", array_to_vector("embedding").alias("features"))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic", maxIter=30).fit(feats)
     assigned = model.transform(feats).select("row_id", F.col("topic").cast("bigint").alias("topic"))
-    w = Window.partitionBy("topic")
-    return assigned.withColumn("topic_size", F.count(F.lit(1)).over(w))
+    sizes = assigned.groupBy("topic").agg(F.count(F.lit(1)).alias("topic_size"))
+    # One row per topic: k rows.
+    return assigned.join(F.broadcast(sizes), "topic").select("row_id", "topic", "topic_size")
 
 
 # --- jobs over a folder of input tables ------------------------------------------------
