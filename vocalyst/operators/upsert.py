@@ -51,7 +51,9 @@ def upsert(updates: DataFrame, table: str, keys: list[str], order_by: str, bucke
     if touched and _exists(updates, table):
         current = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
         combined = current.select(*staged.columns).unionByName(staged)
-    merged = materialize(latest_per_key(combined, keys + [BUCKET], order_by))
+    # Rebalance by bucket so each bucket is written by few tasks; adaptive execution
+    # splits a bucket that holds a large share of the rows.
+    merged = materialize(latest_per_key(combined, keys + [BUCKET], order_by).hint("rebalance", BUCKET))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
