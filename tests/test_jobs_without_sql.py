@@ -88,3 +88,28 @@ def test_sales_brief_and_markdown_table(spark, tables):
     lines = table.markdown.split("\n")
     assert len(lines) == 2 + table.n_rows == 2 + min(50, sales.sales_icp_matrix(spark, tables).count())
     assert lines[0].startswith("| customer_type | article |")
+
+
+def test_epic_report_through_a_model_calls_each_node_once(spark, tables):
+    from vocalyst.operators.inference import CallableBackend
+
+    extracts = read_table(spark, tables, "ticket_extracts")
+    calls = spark.sparkContext.accumulator(0)
+
+    def factory():
+        def model(prompts):
+            """A made-up summariser: reports how many lines it was given."""
+            calls.add(len(prompts))
+            return [f"- [Zeilen] - {p.count(chr(10))}" for p in prompts]
+
+        return model
+
+    markdown, levels = epics.build_epic_report(extracts, CallableBackend(factory=factory), fan_in=4)
+    rows = markdown.collect()
+    n_batches = epics.totals(extracts).first().n_batches
+    nodes, n = 0, n_batches
+    while n > 1:
+        n = -(-n // 4)
+        nodes += n
+    assert len(rows) == 1 and rows[0].markdown.startswith("- [Zeilen]")
+    assert levels == 2 and calls.value == n_batches + nodes
