@@ -212,6 +212,7 @@ def test_survey_exports_from_files(spark, scratch_dir, data_root):
     assert got[3][3] == "kaputt \ufffd Druck" and got[4] == ["Cedorf", "3.1."]
     parsed = {(r.line_no, r.text) for r in survey.parsed_lines(rows).collect()}
     assert parsed == {(2, "Menü; zu tief\nund langsam"), (3, "kaputt \ufffd Druck")}
+    assert scan_survey_exports(spark, str(scratch_dir / "missing"), "A").count() == 0
 
 
 def test_ticket_tree_from_folder(spark, scratch_dir):

@@ -29,7 +29,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="vocalyst-ckpt-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return sc.getCheckpointDir().rstrip("/")
 
 

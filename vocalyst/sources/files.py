@@ -48,7 +48,12 @@ def _parse_exports(form: str):
 
 
 def scan_survey_exports(spark: SparkSession, folder: str, form: str, glob: str = "*.csv") -> DataFrame:
-    """Survey export files of one form as ``survey_rows``: file, line number, form, fields, file time."""
+    """Survey export files of one form as ``survey_rows``: file, line number, form, fields, file time.
+
+    A missing folder gives no rows.
+    """
+    if not _exists(spark, folder):
+        return spark.createDataFrame([], SURVEY_ROW_SCHEMA)
     ship_package(spark)
     files = (
         spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
@@ -78,6 +83,12 @@ def scan_ticket_tree(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
