@@ -80,7 +80,13 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
 def publish_versions(out: str, finish: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """foreachBatch function writing ``finish(batch)`` as version ``batch_id`` of ``out``."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(finish(batch), out, batch_id)
+        # ``finish`` may read the batch more than once (a maximum and the rows it
+        # scales); keeping it for the duration of the write runs the batch once.
+        batch.persist()
+        try:
+            write_version(finish(batch), out, batch_id)
+        finally:
+            batch.unpersist()
 
     return publish
 
