@@ -195,3 +195,14 @@ def test_callable_backend_isolates_failures(spark):
     assert len(out) == 10
     assert out[3][0] is None and "model unavailable" in out[3][1]
     assert out[4] == ("T4", None)
+
+
+def test_split_failures_and_table_picker(spark, data_root):
+    from vocalyst.operators.inference import split_failures
+    from vocalyst.plans.dashboard import feedback_table
+
+    replies = spark.createDataFrame([(1, "ok", None), (2, None, "timeout")], "id long, reply string, error string")
+    ok, failed = split_failures(replies)
+    assert [r.id for r in ok.collect()] == [1] and [r.id for r in failed.collect()] == [2]
+    table, dimension = feedback_table(spark, str(data_root / "sf0.001"), "tickets")
+    assert dimension == "module" and "module" in table.columns

@@ -1,0 +1 @@
+"""Column expressions: text cleaning and redaction, reply parsing, sales parsing and scoring, HTML text."""

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from vocalyst.session import materialize, ship_package
+from vocalyst.session import materialize, ship_package, spread
 
 ModelFn = Callable[[list[str]], list[str]]
 
@@ -41,8 +41,8 @@ class OfflineBackend:
 class CallableBackend:
     """Replies from ``factory()(prompts)``; ``batch_size`` prompts per call.
 
-    ``partitions`` caps how many tasks call the model at once (None keeps the
-    input partitioning).
+    ``partitions`` sets how many tasks call the model at once (None keeps the
+    input partitioning, spread over the cores when the input has few splits).
     """
 
     factory: Callable[[], ModelFn]
@@ -94,8 +94,7 @@ def call_model(df: DataFrame, prompt: Column, keep: list[str], backend: Backend,
         return df.select(*keep, offline.alias("reply"), F.lit(None).cast("string").alias("error"))
     ship_package(df.sparkSession)
     narrow = df.select(*keep, prompt.alias("prompt"))
-    if backend.partitions:
-        narrow = narrow.repartition(backend.partitions)
+    narrow = narrow.repartition(backend.partitions) if backend.partitions else spread(narrow)
     fields = [f for f in narrow.schema.fields if f.name in keep]
     schema = StructType(fields + [StructField("reply", StringType()), StructField("error", StringType())])
     return narrow.mapInPandas(_call_partitions(backend.factory, backend.batch_size, keep), schema)

@@ -1,0 +1 @@
+"""The jobs, each a DataFrame pipeline over the input tables."""

@@ -1,0 +1 @@
+"""Readers and writers: stored tables, CSV, survey exports, ticket trees, workbooks, reports, publication."""

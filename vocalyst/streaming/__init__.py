@@ -1,0 +1 @@
+"""Incremental versions of the jobs on Structured Streaming."""
