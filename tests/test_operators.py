@@ -206,3 +206,25 @@ def test_split_failures_and_table_picker(spark, data_root):
     assert [r.id for r in ok.collect()] == [1] and [r.id for r in failed.collect()] == [2]
     table, dimension = feedback_table(spark, str(data_root / "sf0.001"), "tickets")
     assert dimension == "module" and "module" in table.columns
+
+
+def test_search_embeds_questions_once(spark):
+    from vocalyst.plans.retrieval import callable_embedder
+
+    calls = spark.sparkContext.accumulator(0)
+
+    def factory():
+        def embed(texts):
+            """A made-up embedder: one-hot on text length."""
+            calls.add(len(texts))
+            return [[1.0 if i == len(t) % 4 else 0.0 for i in range(4)] for t in texts]
+
+        return embed
+
+    questions = spark.createDataFrame([(i, "x" * i) for i in range(6)], "query_id long, text string")
+    embedded = callable_embedder(questions, "text", factory, ["query_id"])
+    docs = spark.createDataFrame([(i, [1.0 if i == j else 0.0 for j in range(4)]) for i in range(4)],
+                                 "row_id long, embedding array<float>")
+    hits = search(embedded, docs).collect()
+    assert calls.value == 6
+    assert {(r.query_id, r.row_id) for r in hits} == {(i, i % 4) for i in range(6)}

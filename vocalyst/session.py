@@ -44,6 +44,21 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+_PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas",
+                 "FlatMapCoGroupsInPandas", "PythonUDF")
+
+
+def materialize_if_computed(df):
+    """:func:`materialize` ``df`` when its plan runs Python (a model, an embedder), else return it.
+
+    For inputs read several times (counted, sampled, joined): a stored table is
+    read in place, while Python work upstream runs only once.
+    """
+    if any(node in df._jdf.queryExecution().sparkPlan().toString() for node in _PYTHON_NODES):
+        return materialize(df)
+    return df
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
@@ -101,6 +116,10 @@ def spread(df):
     """
     if df.isStreaming:
         return df
+    # After a shuffle the partition count is the shuffle's own; and asking an
+    # adaptive plan for its partitions would run the stages before it.
+    if "Exchange" in df._jdf.queryExecution().sparkPlan().toString():
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
