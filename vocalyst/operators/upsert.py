@@ -44,16 +44,19 @@ def upsert(updates: DataFrame, table: str, keys: list[str], order_by: str, bucke
     """Merge ``updates`` into the bucketed table at ``table`` and return the current table."""
     spark = updates.sparkSession
     bucket = F.pmod(F.xxhash64(F.col(bucket_by or keys[0])), F.lit(buckets)).cast("int")
-    staged = materialize(updates.withColumn(BUCKET, bucket))
-    # At most ``buckets`` values.
-    touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
-    combined = staged
-    if touched and _exists(updates, table):
+    staged = updates.withColumn(BUCKET, bucket)
+    if _exists(updates, table):
+        staged = materialize(staged)
+        # At most ``buckets`` values.
+        touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
         current = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
         combined = current.select(*staged.columns).unionByName(staged)
-    # Rebalance by bucket so each bucket is written by few tasks; adaptive execution
+        # Materialized so the write below never reads the files it replaces.
+        merged = materialize(latest_per_key(combined, keys + [BUCKET], order_by).hint("rebalance", BUCKET))
+    else:
+        merged = latest_per_key(staged, keys + [BUCKET], order_by).hint("rebalance", BUCKET)
+    # Rebalanced by bucket, so each bucket is written by few tasks; adaptive execution
     # splits a bucket that holds a large share of the rows.
-    merged = materialize(latest_per_key(combined, keys + [BUCKET], order_by).hint("rebalance", BUCKET))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
