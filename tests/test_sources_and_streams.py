@@ -214,6 +214,11 @@ def test_survey_exports_from_files(spark, scratch_dir, data_root):
     assert parsed == {(2, "Menü; zu tief\nund langsam"), (3, "kaputt \ufffd Druck")}
     assert scan_survey_exports(spark, str(scratch_dir / "missing"), "A").count() == 0
 
+    from vocalyst.sources.files import scan_survey_folders
+
+    both = scan_survey_folders(spark, {"A": str(folder), "B": str(scratch_dir / "missing")})
+    assert both.count() == rows.count()
+
 
 def test_ticket_tree_from_folder(spark, scratch_dir):
     from vocalyst.sources.files import scan_ticket_tree

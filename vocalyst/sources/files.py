@@ -94,3 +94,16 @@ def _qualified(spark: SparkSession, path: str) -> str:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.makeQualified(p).toString().rstrip("/")
+
+
+def scan_survey_folders(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """Survey exports of several forms, e.g. ``{"A": path_a, "B": path_b}``, stacked by column name.
+
+    Every line of every form is kept (duplicates included); each keeps its form, so
+    the jobs take customer and text from the right positions.
+    """
+    stacked = None
+    for form, folder in folders.items():
+        rows = scan_survey_exports(spark, folder, form)
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    return stacked if stacked is not None else spark.createDataFrame([], SURVEY_ROW_SCHEMA)
