@@ -91,6 +91,9 @@ def test_similar_groups_match_brute_force(spark, data_root, folder):
     want = {int(x): (int(min(g)), len(g)) for g in groups.values() for x in g}
     got = {r.row_id: (r.group_id, r.group_size) for r in retrieval.similar_feedback_groups(spark, tables).collect()}
     assert got == want
+    vectors = read_table(spark, tables, "feedback_vectors")
+    pruned = retrieval.near_duplicate_groups(vectors, all_pairs_limit=0).collect()
+    assert {r.row_id: (r.group_id, r.group_size) for r in pruned} == want
 
 
 def test_category_classifier_accuracy(spark, tables):

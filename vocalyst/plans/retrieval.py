@@ -27,12 +27,15 @@ from vocalyst.operators.similarity import (
     relevance_profile,
     search,
     pruned_similarity_edges,
+    similarity_edges,
 )
 from vocalyst.session import ship_package, work_dir
 from vocalyst.sources.tables import read_table
 
 CONTEXT_HEADER = "VERFÜGBARER KONTEXT (Auszüge aus den Daten):"
 EMBEDDING_DIM = 64
+# Document count up to which near-duplicate grouping compares all block pairs.
+ALL_PAIRS_LIMIT = 1_000_000
 DEFAULT_TOPICS = 8
 
 
@@ -296,10 +299,26 @@ def approx_similarity_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ivf_search(_questions(_chat_questions(spark, tables_dir)), _docs(_vectors(spark, tables_dir)))
 
 
+def near_duplicate_groups(vectors: DataFrame, threshold: float = DEFAULT_THRESHOLD,
+                          all_pairs_limit: int = ALL_PAIRS_LIMIT) -> DataFrame:
+    """Connected components of the graph linking documents with relevance >= threshold.
+
+    Both edge builders are exact. Up to ``all_pairs_limit`` documents every block
+    pair is compared (dense numpy work that spreads over tasks); beyond it a
+    document is compared only with clusters that can hold a qualifying pair.
+    Either way each compared block pair sends at most one star edge per document.
+    """
+    docs = vectors.select("row_id", "embedding")
+    if docs.count() <= all_pairs_limit:
+        edges = similarity_edges(docs, threshold)
+    else:
+        edges = pruned_similarity_edges(docs, threshold)
+    return connected_components(docs.select("row_id"), edges)
+
+
 def similar_feedback_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-identical feedback (connected by relevance at least 0.42)."""
-    vectors = _docs(_vectors(spark, tables_dir))
-    return connected_components(vectors.select("row_id"), pruned_similarity_edges(vectors))
+    return near_duplicate_groups(_vectors(spark, tables_dir))
 
 
 def topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
