@@ -16,8 +16,8 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -216,16 +216,19 @@ def build_epic_report(extracts: DataFrame, backend: Backend = OfflineBackend(),
 
 
 def category_model(labelled: DataFrame) -> PipelineModel:
-    """Bag-of-words logistic regression from text to category."""
+    """Bag-of-words multinomial Naive Bayes from text to category.
+
+    Training is one pass of counting over the labelled rows (term counts per
+    category, combined like an aggregate), so it grows linearly with the data;
+    an iterative classifier would read the training set once per iteration.
+    """
     stages = [
         StringIndexer(inputCol="category", outputCol="label", handleInvalid="skip"),
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
-        IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01, family="multinomial"),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 16),
+        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
     ]
-    pipeline = Pipeline(stages=stages)
-    model = pipeline.fit(labelled)
+    model = Pipeline(stages=stages).fit(labelled)
     labels = model.stages[0].labels
     return PipelineModel(stages=model.stages + [
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
