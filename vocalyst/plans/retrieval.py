@@ -227,9 +227,17 @@ def ivf_search(questions: DataFrame, docs: DataFrame, k: int = DEFAULT_K, thresh
     return rank_hits(partial, k)
 
 
-def topic_model(vectors: DataFrame, k: int = DEFAULT_TOPICS, seed: int = 7):
-    """Fitted k-means model of the feedback vectors (MLlib, distributed Lloyd iterations)."""
-    feats = vectors.select(array_to_vector("embedding").alias("features"))
+def topic_model(vectors: DataFrame, k: int = DEFAULT_TOPICS, seed: int = 7, train_rows: int = 200_000):
+    """Fitted k-means model of the feedback vectors (MLlib, distributed Lloyd iterations).
+
+    Beyond ``train_rows`` vectors the centres are fitted on a random sample of
+    about that size, so the iterations read a bounded set; :func:`topics` then
+    assigns every vector in one pass.
+    """
+    n = vectors.count()
+    fraction = min(1.0, train_rows / max(n, 1))
+    training = vectors.sample(fraction=fraction, seed=seed) if fraction < 1.0 else vectors
+    feats = training.select(array_to_vector("embedding").alias("features"))
     return KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic", maxIter=30).fit(feats)
 
 
