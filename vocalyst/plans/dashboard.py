@@ -266,3 +266,28 @@ def module_problem_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_account_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers in both contracts and feedback: account value beside complaints."""
     return account_health(read_table(spark, tables_dir, "contract_lines"), read_table(spark, tables_dir, "backlog_items"))
+
+
+def ticket_path(module: Column, file_name: Column) -> Column:
+    """The ticket file path of an extract: folder and file name, or the name alone at the root."""
+    return F.when(module == F.lit("Hauptordner"), file_name).otherwise(F.concat(module, F.lit("/"), file_name))
+
+
+def problem_trend(extracts: DataFrame, files: DataFrame) -> DataFrame:
+    """Published extracts per module and month of their ticket file (UTC), to see a module improve.
+
+    The extracts are joined to their files by path (one row per path on the file
+    side); extracts without a file are counted under a null month.
+    """
+    dated = files.select("path", F.date_trunc("month", "modified_at").cast("date").alias("month"))
+    keyed = extracts.select("module", ticket_path(F.col("module"), F.col("file_name")).alias("path"), "text")
+    joined = keyed.join(dated, "path", "left")
+    return joined.groupBy("module", "month").agg(
+        F.count(F.lit(1)).alias("n_extracts"),
+        F.count("text").alias("n_with_text"),
+    )
+
+
+def module_problem_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published ticket extracts per module and month of the ticket file."""
+    return problem_trend(read_table(spark, tables_dir, "ticket_extracts"), read_table(spark, tables_dir, "ticket_files"))
