@@ -34,6 +34,7 @@ def available_jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and list or run a job; returns the exit status."""
     parser = argparse.ArgumentParser(prog="vocalyst", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -95,6 +95,7 @@ def themes(backlog: DataFrame, k: int = TOP_THEMES, quotes: int = QUOTES_PER_THE
 
 
 def feedback_by_type(backlog: DataFrame) -> DataFrame:
+    """Feedback rows and distinct non-empty customers per customer type and category."""
     return backlog.groupBy(customer_type("customer").alias("customer_type"), "category").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.count_distinct(_nonempty("customer")).alias("n_customers"),

@@ -236,6 +236,7 @@ def category_model(labelled: DataFrame) -> PipelineModel:
 
 
 def labelled_rows(backlog: DataFrame) -> DataFrame:
+    """Backlog rows with text and one of the four categories, as training and test examples."""
     return backlog.where(F.col("text").isNotNull() & F.col("category").isin(*CATEGORIES)).select(
         "row_no", "text", "category"
     )

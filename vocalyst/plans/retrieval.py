@@ -152,6 +152,7 @@ def prompts(questions: DataFrame, hits: DataFrame, docs: DataFrame) -> DataFrame
 
 
 def unanswered(questions: DataFrame, hits: DataFrame) -> DataFrame:
+    """Questions without any hit, which are refused before reaching the chat model."""
     return questions.join(hits.select("query_id").distinct(), "query_id", "left_anti").select(
         "query_id", "conv_id", "text"
     )

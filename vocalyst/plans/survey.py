@@ -152,6 +152,7 @@ def parsed_lines(rows: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def request_key(source_file: Column | str, line_no: Column | str) -> Column:
+    """``<source_file>:<line_no>``, the identity of a survey line in the model reply table."""
     sf = F.col(source_file) if isinstance(source_file, str) else source_file
     ln = F.col(line_no) if isinstance(line_no, str) else line_no
     return F.concat(sf, F.lit(":"), ln.cast("string"))
@@ -239,9 +240,8 @@ def attach_replies(inputs: DataFrame, replies: DataFrame, task: str = SURVEY_TAS
 
 def attach_latest(inputs: DataFrame, latest: DataFrame) -> DataFrame:
     """:func:`attach_replies` with the per-key latest replies already computed."""
-    replies = latest
     return (
-        inputs.join(replies, "request_key")
+        inputs.join(latest, "request_key")
         .where(reply_is_kept("reply"))
         .select(
             "source_file", "line_no", "customer",
@@ -251,6 +251,7 @@ def attach_latest(inputs: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def backlog_from(rows: DataFrame, replies: DataFrame) -> DataFrame:
+    """Survey lines and stored model replies to the backlog rows."""
     return attach_replies(model_input(parsed_lines(rows)), replies)
 
 

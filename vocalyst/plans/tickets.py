@@ -55,6 +55,7 @@ PROBLEM_SENTENCE = (
 
 
 def file_name_of(path: Column) -> Column:
+    """The last segment of a ticket path."""
     return F.element_at(F.split(path, "/"), -1)
 
 
@@ -101,6 +102,7 @@ def attach_latest_extracts(inputs: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def extracts_from(files: DataFrame, replies: DataFrame) -> DataFrame:
+    """Ticket files and stored model replies to the problem extracts."""
     return attach_extracts(ticket_inputs(page_texts(files)), replies)
 
 
