@@ -250,11 +250,12 @@ def test_live_backlog_calls_the_model_once_per_line(spark, data_root, scratch_di
 
     def factory():
         def model(prompts):
-            """A made-up classifier: fails on prompts mentioning 'Export', else files everything as Usability."""
+            """A made-up classifier: fails on 'Export', answers without a pipe on 'Druck', else Usability."""
             calls.add(len(prompts))
             if any("Export" in p for p in prompts):
                 raise RuntimeError("timeout")
-            return ["KATEGORIE: Usability | TEXT: " + p.rsplit("\n", 1)[-1][:40] for p in prompts]
+            return ["Usability ohne Trenner" if "Druck" in p else "KATEGORIE: Usability | TEXT: " + p.rsplit("\n", 1)[-1][:40]
+                    for p in prompts]
 
         return model
 
@@ -264,8 +265,9 @@ def test_live_backlog_calls_the_model_once_per_line(spark, data_root, scratch_di
     stored = spark.read.parquet(reply_table)
     assert calls.value == inputs.count() == stored.count()
     failed = stored.where(F.col("reply").isNull()).count()
-    assert failed > 0 and stored.where(F.col("error").isNotNull()).count() == failed
-    assert backlog.count() == inputs.count() - failed
+    malformed = stored.where(F.col("reply") == "Usability ohne Trenner").count()
+    assert failed > 0 and malformed > 0 and stored.where(F.col("error").isNotNull()).count() == failed
+    assert backlog.count() == inputs.count() - failed - malformed
     assert calls.value == inputs.count()  # building the backlog did not call the model again
     assert read_csv_lenient(spark, out).columns == ["Kunde", "Kategorie", "Original-Wortlaut (Freitext)", "Quelle"]
 
@@ -278,3 +280,17 @@ def test_live_extracts_with_offline_backend(spark, data_root, scratch_dir):
     assert extracts.where(F.col("text") == "IRRELEVANT").count() == 0
     header = read_csv_lenient(spark, str(scratch_dir / "extracts")).columns
     assert header == ["Ordner / Modul", "Quelle (Dateiname)", "Kategorie", "Original-Wortlaut (Freitext)"]
+
+
+def test_weekly_stream_counts_late_lines_in_their_week(spark, data_root, scratch_dir):
+    tables = str(data_root / "sf0.01")
+    rows = read_table(spark, tables, "survey_rows")
+    src, out, ckpt = str(scratch_dir / "src"), str(scratch_dir / "out"), str(scratch_dir / "ckpt")
+    rows.where(F.col("received_at") >= F.lit("2025-06-01")).write.parquet(src)
+    jobs.run_weekly_volume(spark, src, out, ckpt)
+    # Lines from earlier weeks arrive after the stream has moved on, then the stream resumes.
+    rows.where(F.col("received_at") < F.lit("2025-06-01")).write.mode("append").parquet(src)
+    final = jobs.run_weekly_volume(spark, src, out, ckpt)
+    want = survey.weekly_volume(survey.model_input(survey.parsed_lines(rows)))
+    cols = ["week_start", "form", "n_lines", "n_customers"]
+    assert _rows(final, cols) == _rows(want, cols)
