@@ -15,6 +15,7 @@ from vocalyst.operators.inference import Backend, OfflineBackend, call_model
 from vocalyst.operators.joins import broadcast_if_small
 from vocalyst.operators.similarity import search
 from vocalyst.plans.retrieval import CONTEXT_HEADER, prompts
+from vocalyst.session import materialize
 from vocalyst.sources.tables import read_table
 
 VISIBLE_ROLES = ("user", "assistant")
@@ -74,7 +75,8 @@ def qa_answers(questions: DataFrame, vectors: DataFrame, turns: DataFrame,
     Questions without hits are refused without a model call. The offline backend
     answers by quoting the best hit.
     """
-    hits = search(questions.select("query_id", "embedding"), vectors.select("row_id", "embedding"))
+    # At most 12 hits per question, read by three branches below: computed once.
+    hits = materialize(search(questions.select("query_id", "embedding"), vectors.select("row_id", "embedding")))
     asked = prompts(questions, hits, vectors)
     history = histories(turns)
     top = hits.where(F.col("rank") == 1).join(vectors.select("row_id", "content"), "row_id").select(
