@@ -186,3 +186,22 @@ def test_survey_lenient_and_parsed(spark):
     got = {(r.source_file, r.line_no): (r.customer, r.text) for r in survey.parsed_lines(parsed).collect()}
     assert got == {("f.csv", 2): ("Aheim", "Gut so"), ("f.csv", 4): ("Cedorf", "zu lang"),
                    ("g.csv", 2): ("x", "ohne Kopf")}
+
+
+def test_utc_calendar_ignores_the_session_zone(spark):
+    import datetime as dt
+
+    from vocalyst.functions.calendar import utc_hour, utc_month, utc_week_start
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.createDataFrame([(1736035200 + 23 * 3600 + 1800,)], "s long").select(
+            F.timestamp_seconds("s").alias("t")
+        )  # 2025-01-05 23:30 UTC, a Sunday; already Monday in Kolkata
+        row = df.select(utc_week_start("t").alias("w"), utc_month("t").alias("m"),
+                        F.unix_seconds(utc_hour("t")).alias("h")).first()
+        assert row.w == dt.date(2024, 12, 30) and row.m == dt.date(2025, 1, 1)
+        assert row.h == 1736035200 + 23 * 3600
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

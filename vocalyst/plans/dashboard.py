@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vocalyst.functions.calendar import utc_month
 from vocalyst.functions.sales import customer_type, round_half_even
 from vocalyst.functions.text import has_email, has_iban, has_phone, ustrip
 from vocalyst.operators.ordinal import with_rank_by_count
@@ -280,7 +281,7 @@ def problem_trend(extracts: DataFrame, files: DataFrame) -> DataFrame:
     The extracts are joined to their files by path (one row per path on the file
     side); extracts without a file are counted under a null month.
     """
-    dated = files.select("path", F.date_trunc("month", "modified_at").cast("date").alias("month"))
+    dated = files.select("path", utc_month("modified_at").alias("month"))
     keyed = extracts.select("module", ticket_path(F.col("module"), F.col("file_name")).alias("path"), "text")
     joined = keyed.join(dated, "path", "left")
     return joined.groupBy("module", "month").agg(

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vocalyst.functions.calendar import utc_week_start
 from vocalyst.functions.text import (
     has_email,
     has_iban,
@@ -326,8 +327,7 @@ def publishable(backlog: DataFrame) -> DataFrame:
 
 def weekly_volume(inputs: DataFrame) -> DataFrame:
     """Model-input lines and distinct customers per (Monday of arrival week, form)."""
-    week = F.to_date(F.date_trunc("week", F.col("received_at")))
-    return inputs.groupBy(week.alias("week_start"), "form").agg(
+    return inputs.groupBy(utc_week_start("received_at").alias("week_start"), "form").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct(F.when(F.col("customer") != "", F.col("customer"))).alias("n_customers"),
     )

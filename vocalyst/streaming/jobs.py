@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from vocalyst.functions.calendar import utc_hour, utc_week_start
 from vocalyst.plans import sales as sales_plan
 from vocalyst.plans import survey as survey_plan
 from vocalyst.plans import tickets as tickets_plan
@@ -157,7 +158,7 @@ def run_weekly_volume(spark: SparkSession, source: str, out: str, checkpoint: st
     _use_rocksdb(spark)
     lines = read_stream(spark, source, max_files_per_trigger).dropDuplicates(["source_file", "line_no"])
     inputs = survey_plan.model_input(survey_plan.parsed_lines(lines, dedupe=False))
-    week = F.to_date(F.date_trunc("week", F.col("received_at"))).alias("week_start")
+    week = utc_week_start("received_at").alias("week_start")
     per_customer = inputs.groupBy(week, "form", "customer").agg(F.count(F.lit(1)).alias("n"))
 
     def finish(b: DataFrame) -> DataFrame:
@@ -176,7 +177,7 @@ def run_reply_monitor(spark: SparkSession, source: str, out: str, checkpoint: st
     """Hourly call volume, failures and distinct requests per task, as calls are logged."""
     _use_rocksdb(spark)
     calls = read_stream(spark, source, max_files_per_trigger)
-    hour = F.date_trunc("hour", F.col("replied_at")).alias("hour")
+    hour = utc_hour("replied_at").alias("hour")
     per_key = calls.groupBy("task", hour, "request_key").agg(
         F.count(F.lit(1)).alias("calls"), F.count(F.when(F.col("reply").isNull(), 1)).alias("failed")
     )
