@@ -29,10 +29,10 @@ def store_reports(spark: SparkSession, store: str, kind: str, markdown: DataFram
     """
     existing = load_reports(spark, store)
     next_id = existing.agg(F.coalesce(F.max("report_id"), F.lit(0)).alias("m")).first()["m"]
-    when = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    when = F.current_timestamp() if created_at is None else F.lit(created_at).cast("timestamp")
     new = markdown.select(
         (F.lit(next_id) + F.row_number().over(_single_order())).cast("bigint").alias("report_id"),
-        F.lit(kind).alias("kind"), F.lit(when).cast("timestamp").alias("created_at"), "markdown",
+        F.lit(kind).alias("kind"), when.alias("created_at"), "markdown",
     )
     new.write.mode("append").parquet(store)
     return spark.read.parquet(store).where(F.col("report_id") > F.lit(next_id))
