@@ -57,7 +57,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "row_id
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
     for _ in range(MAX_ROUNDS):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        changed = nxt.exceptAll(current).unionAll(current.exceptAll(nxt)).limit(1).count()
         current = nxt
         if changed == 0:
             break

@@ -161,12 +161,14 @@ def _merge_themes(keep: int):
     return merge
 
 
-def epic_tree(extracts: DataFrame, fan_in: int = TREE_FAN_IN, keep: int = EPICS) -> tuple[DataFrame, int]:
+def epic_tree(extracts: DataFrame, fan_in: int = TREE_FAN_IN, keep: int = EPICS,
+              n_batches: int | None = None) -> tuple[DataFrame, int]:
     """Offline reduce of the batch themes to the top ``keep`` themes; returns (epics, levels)."""
     themed = batch_themes(extracts)
     nodes = themed.select(((F.col("batch_start") - 1) / BATCH_SIZE).cast("bigint").alias("node"),
                           "theme", "mentions", "reason")
-    n_batches = totals(extracts).first()["n_batches"]
+    if n_batches is None:
+        n_batches = totals(extracts).first()["n_batches"]
     root, levels = tree_reduce(nodes, max(int(n_batches), 1), _merge_themes(keep), fan_in)
     return root, levels
 
@@ -198,16 +200,16 @@ def report_markdown(epics: DataFrame, n_tickets: int) -> DataFrame:
 def build_epic_report(extracts: DataFrame, backend: Backend = OfflineBackend(),
                       fan_in: int = REPORT_FAN_IN) -> tuple[DataFrame, int]:
     """Markdown of the top-5 epic report and the number of reduce levels."""
-    n_tickets = totals(extracts).first()["n_tickets"]
+    counts = totals(extracts).first()
+    n_tickets, n_batches = counts["n_tickets"], counts["n_batches"]
     if isinstance(backend, OfflineBackend):
-        root, levels = epic_tree(extracts, fan_in=fan_in)
+        root, levels = epic_tree(extracts, fan_in=fan_in, n_batches=n_batches)
         return report_markdown(root, n_tickets), levels
     s = summaries(extracts, backend).where(F.col("error").isNull())
     nodes = s.select(((F.col("batch_start") - 1) / BATCH_SIZE).cast("bigint").alias("node"),
                      ((F.col("batch_start") - 1) / BATCH_SIZE).cast("bigint").alias("child"),
                      F.concat(F.lit("--- Batch "), F.col("batch_start").cast("string"), F.lit(" ---\n"),
                               F.col("summary")).alias("note"))
-    n_batches = totals(extracts).first()["n_batches"]
     root, levels = tree_reduce(nodes, max(int(n_batches), 1), _merge_notes(backend, n_tickets), fan_in)
     return root.select(F.col("note").alias("markdown")), levels
 
