@@ -61,6 +61,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "row_id
         current = nxt
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     # After convergence every edge points from a node to its component's minimum.
     label = current.groupBy(F.col("src").alias(node)).agg(F.min("dst").alias("group_id"))
     labelled = nodes.select(node).join(label, node, "left").select(
