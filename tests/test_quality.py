@@ -159,3 +159,18 @@ def test_pruned_search_is_exact(spark, data_root, metric):
     blocked = {tuple(r) for r in search(q, v, metric=metric, doc_blocks=3, query_blocks=2).collect()}
     pruned = {tuple(r) for r in pruned_search(q, v, metric=metric).collect()}
     assert broadcast == blocked == pruned and broadcast
+
+
+def test_approximate_groups_only_merge_true_groups(spark, data_root):
+    tables = str(data_root / "sf0.1")
+    vectors = read_table(spark, tables, "feedback_vectors")
+    exact = {r.row_id: r.group_id for r in retrieval.similar_feedback_groups(spark, tables).collect()}
+    approx = {r.row_id: r.group_id for r in retrieval.near_duplicate_groups(vectors, probes=8).collect()}
+    assert set(approx) == set(exact)
+    # An approximate group never spans two exact groups; most rows keep their exact group.
+    spans = {}
+    for row, g in approx.items():
+        spans.setdefault(g, set()).add(exact[row])
+    assert all(len(v) == 1 for v in spans.values())
+    same = sum(1 for row in exact if approx[row] == exact[row])
+    assert same >= 0.9 * len(exact)

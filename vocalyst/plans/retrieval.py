@@ -309,15 +309,19 @@ def approx_similarity_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(vectors: DataFrame, threshold: float = DEFAULT_THRESHOLD,
-                          all_pairs_limit: int = ALL_PAIRS_LIMIT) -> DataFrame:
+                          all_pairs_limit: int = ALL_PAIRS_LIMIT, probes: int | None = None) -> DataFrame:
     """Connected components of the graph linking documents with relevance >= threshold.
 
     Both edge builders are exact. Up to ``all_pairs_limit`` documents every block
     pair is compared (dense numpy work that spreads over tasks); beyond it a
     document is compared only with clusters that can hold a qualifying pair.
     Either way each compared block pair sends at most one star edge per document.
+    ``probes`` switches to the approximate graph: each document is compared with
+    its nearest ``probes`` clusters only (links can be missed, never invented).
     """
     docs = vectors.select("row_id", "embedding")
+    if probes is not None:
+        return connected_components(docs.select("row_id"), pruned_similarity_edges(docs, threshold, probes=probes))
     if docs.count() <= all_pairs_limit:
         edges = similarity_edges(docs, threshold)
     else:
