@@ -294,3 +294,16 @@ def test_weekly_stream_counts_late_lines_in_their_week(spark, data_root, scratch
     want = survey.weekly_volume(survey.model_input(survey.parsed_lines(rows)))
     cols = ["week_start", "form", "n_lines", "n_customers"]
     assert _rows(final, cols) == _rows(want, cols)
+
+
+def test_stream_can_keep_running(spark, data_root, scratch_dir):
+    tables = str(data_root / "sf0.01")
+    out, ckpt = str(scratch_dir / "out"), str(scratch_dir / "ckpt")
+    query = jobs.run_feedback_counts(spark, f"{tables}/backlog_items.parquet", out, ckpt, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = jobs.read_latest_version(spark, out)
+    want = dashboard.counts_by(read_table(spark, tables, "backlog_items"), "customer")
+    assert _rows(got, ["customer", "n"]) == _rows(want, ["customer", "n"])

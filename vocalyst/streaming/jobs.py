@@ -2,7 +2,9 @@
 
 Each job reads its input table as a stream of appended Parquet files, keeps its
 progress in a checkpoint folder and can be stopped and restarted without losing
-or double-counting rows:
+or double-counting rows. By default a job processes what has arrived and stops
+(``availableNow``); with ``every="1 minute"`` it keeps running and returns the
+streaming query. Results:
 
 - append-only results (backlog rows, ticket extracts) go to a Parquet file sink,
   whose commit log makes each micro-batch land exactly once;
@@ -22,7 +24,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vocalyst.functions.calendar import utc_hour, utc_week_start
 from vocalyst.plans import sales as sales_plan
@@ -70,12 +72,20 @@ def _use_rocksdb(spark: SparkSession) -> None:
         pass
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything available now, in as many micro-batches as needed, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
+    """Process everything available now, in as many micro-batches as needed, then stop.
+
+    With ``every`` (for example ``"1 minute"``) the query keeps running on that
+    processing-time trigger instead and its handle is returned.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    return None
 
 
 def publish_versions(out: str, finish: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
@@ -101,19 +111,19 @@ def read_latest_version(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_feedback_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, every: str | None = None) -> DataFrame | StreamingQuery:
     """Rows per customer of an appended backlog table, republished after each batch."""
     _use_rocksdb(spark)
     counts = read_stream(spark, source, max_files_per_trigger).groupBy("customer").agg(
         F.count(F.lit(1)).alias("n")
     )
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish_versions(out, lambda b: b))
-    run_until_caught_up(writer, checkpoint)
-    return read_latest_version(spark, out)
+    query = run_until_caught_up(writer, checkpoint, every)
+    return query if query is not None else read_latest_version(spark, out)
 
 
 def run_sales_icp(spark: SparkSession, source: str, out: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, every: str | None = None) -> DataFrame | StreamingQuery:
     """Per-segment sums kept in state; the full scored matrix is republished after each batch."""
     _use_rocksdb(spark)
     sums = sales_plan.segment_sums(sales_plan.typed_lines(read_stream(spark, source, max_files_per_trigger)))
@@ -122,12 +132,12 @@ def run_sales_icp(spark: SparkSession, source: str, out: str, checkpoint: str,
         return sales_plan.score_segments(b).select(*sales_plan.ICP_COLUMNS)
 
     writer = sums.writeStream.outputMode("complete").foreachBatch(publish_versions(out, finish))
-    run_until_caught_up(writer, checkpoint)
-    return read_latest_version(spark, out)
+    query = run_until_caught_up(writer, checkpoint, every)
+    return query if query is not None else read_latest_version(spark, out)
 
 
 def run_survey_backlog(spark: SparkSession, source: str, replies: DataFrame, out: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, every: str | None = None) -> DataFrame | StreamingQuery:
     """Backlog rows appended as survey lines arrive; each (source_file, line_no) once."""
     _use_rocksdb(spark)
     # The static side is reduced to one reply per key once, not in every micro-batch.
@@ -136,24 +146,24 @@ def run_survey_backlog(spark: SparkSession, source: str, replies: DataFrame, out
     inputs = survey_plan.model_input(survey_plan.parsed_lines(lines, dedupe=False))
     backlog = survey_plan.attach_latest(inputs, latest)
     writer = backlog.writeStream.outputMode("append").format("parquet").option("path", out)
-    run_until_caught_up(writer, checkpoint)
-    return spark.read.parquet(out)
+    query = run_until_caught_up(writer, checkpoint, every)
+    return query if query is not None else spark.read.parquet(out)
 
 
 def run_ticket_extracts(spark: SparkSession, source: str, replies: DataFrame, out: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, every: str | None = None) -> DataFrame | StreamingQuery:
     """Problem extracts appended as ticket files land; each path once."""
     _use_rocksdb(spark)
     latest = materialize(survey_plan.latest_reply_per_key(replies, tickets_plan.TICKET_TASK))
     files = read_stream(spark, source, max_files_per_trigger).dropDuplicates(["path"])
     extracts = tickets_plan.attach_latest_extracts(tickets_plan.ticket_inputs(tickets_plan.page_texts(files)), latest)
     writer = extracts.writeStream.outputMode("append").format("parquet").option("path", out)
-    run_until_caught_up(writer, checkpoint)
-    return spark.read.parquet(out)
+    query = run_until_caught_up(writer, checkpoint, every)
+    return query if query is not None else spark.read.parquet(out)
 
 
 def run_weekly_volume(spark: SparkSession, source: str, out: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, every: str | None = None) -> DataFrame | StreamingQuery:
     """Model-input lines and distinct customers per (week, form); late lines join their own week."""
     _use_rocksdb(spark)
     lines = read_stream(spark, source, max_files_per_trigger).dropDuplicates(["source_file", "line_no"])
@@ -168,12 +178,12 @@ def run_weekly_volume(spark: SparkSession, source: str, out: str, checkpoint: st
         )
 
     writer = per_customer.writeStream.outputMode("complete").foreachBatch(publish_versions(out, finish))
-    run_until_caught_up(writer, checkpoint)
-    return read_latest_version(spark, out)
+    query = run_until_caught_up(writer, checkpoint, every)
+    return query if query is not None else read_latest_version(spark, out)
 
 
 def run_reply_monitor(spark: SparkSession, source: str, out: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, every: str | None = None) -> DataFrame | StreamingQuery:
     """Hourly call volume, failures and distinct requests per task, as calls are logged."""
     _use_rocksdb(spark)
     calls = read_stream(spark, source, max_files_per_trigger)
@@ -190,8 +200,8 @@ def run_reply_monitor(spark: SparkSession, source: str, out: str, checkpoint: st
         ).withColumn("failure_rate", F.col("n_failed") / F.col("n_calls"))
 
     writer = per_key.writeStream.outputMode("complete").foreachBatch(publish_versions(out, finish))
-    run_until_caught_up(writer, checkpoint)
-    return read_latest_version(spark, out)
+    query = run_until_caught_up(writer, checkpoint, every)
+    return query if query is not None else read_latest_version(spark, out)
 
 
 # --- jobs over a folder of input tables ------------------------------------------------
