@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocalyst.operators.components import connected_components
@@ -21,7 +21,7 @@ from vocalyst.operators.similarity import (
     DEFAULT_K,
     DEFAULT_THRESHOLD,
     HIT_SCHEMA,
-    _as_vectors,
+    clustered_pairs,
     _hits_kernel,
     rank_hits,
     relevance_profile,
@@ -163,71 +163,20 @@ def ivf_search(questions: DataFrame, docs: DataFrame, k: int = DEFAULT_K, thresh
                docs_per_block: int = 20000, train_rows: int = 200_000, seed: int = 7) -> DataFrame:
     """Approximate top-k with an inverted-file index.
 
-    k-means centroids partition the documents; each question is compared only
-    with documents of its ``probes`` nearest clusters. Large clusters are split
-    into blocks of at most ``docs_per_block`` documents, so a hot topic spreads
-    over several tasks. Relevance values of returned pairs are exact.
+    k-means centroids (fitted on a bounded sample) partition the documents; each
+    question is compared only with documents of its ``probes`` nearest clusters
+    among those that can hold a hit at all. Large clusters are split into blocks
+    of at most ``docs_per_block`` documents, so a hot topic spreads over several
+    tasks. Relevance values of returned pairs are exact.
     """
-    import math
-
-    import numpy as np
-
-    spark = docs.sparkSession
-    ship_package(spark)
-    n_docs = docs.count()
-    c = clusters or max(1, min(1024, int(math.sqrt(max(n_docs, 1)) / 2)))
-    # The coarse quantizer is trained on a bounded sample; every document is then assigned.
-    fraction = min(1.0, train_rows / max(n_docs, 1))
-    training = docs.sample(fraction=fraction, seed=seed) if fraction < 1.0 else docs
-    model = KMeans(k=c, seed=seed, featuresCol="features", maxIter=20).fit(
-        training.select(array_to_vector("embedding").alias("features"))
-    )
-    centers = np.vstack(model.clusterCenters())  # c x dim, c is bounded above
-    assigned = model.transform(docs.select("row_id", "embedding", array_to_vector("embedding").alias("features")))
-    assigned = assigned.select("row_id", "embedding", F.col("prediction").cast("long").alias("cluster"))
-    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
-    splits = sizes.select("cluster", F.greatest(F.lit(1), F.ceil(F.col("n") / docs_per_block)).alias("n_blocks"))
-    doc_keyed = assigned.join(F.broadcast(splits), "cluster").select(
-        F.col("cluster").cast("int").alias("_cluster"),
-        F.pmod(F.xxhash64("row_id"), F.col("n_blocks")).cast("int").alias("_block"),
-        "row_id", F.col("embedding").alias("d_vec"),
-    )
-    n_probe = min(probes, c)
-    bc = spark.sparkContext.broadcast(centers)
-
-    import pandas as pd
-    from pyspark.sql.types import ArrayType, LongType, StructField, StructType
-
-    def nearest(batches):
-        cen = bc.value
-        for pdf in batches:
-            q = np.vstack([np.asarray(v, dtype=np.float64) for v in pdf["embedding"]]) if len(pdf) else np.zeros((0, cen.shape[1]))
-            d2 = (q * q).sum(1)[:, None] + (cen * cen).sum(1)[None, :] - 2 * q @ cen.T
-            order = np.argsort(d2, axis=1)[:, :n_probe]
-            yield pd.DataFrame({"query_id": pdf["query_id"], "embedding": pdf["embedding"],
-                                "probes": [list(map(int, r)) for r in order]})
-
-    probe_schema = StructType([
-        StructField("query_id", LongType()), StructField("embedding", ArrayType(questions.schema["embedding"].dataType.elementType)),
-        StructField("probes", ArrayType(LongType())),
-    ])
-    q_probed = questions.select("query_id", "embedding").mapInPandas(nearest, probe_schema)
-    q_keyed = (
-        q_probed.select("query_id", "embedding", F.explode("probes").alias("cluster"))
-        .join(F.broadcast(splits), "cluster")
-        .select(F.col("cluster").cast("int").alias("_cluster"),
-                F.explode(F.sequence(F.lit(0), (F.col("n_blocks") - 1).cast("int"))).alias("_block"),
-                "query_id", F.col("embedding").alias("q_vec"))
-    )
     kernel = _hits_kernel(k, threshold, metric, all_pairs=False)
-    partial = (
-        q_keyed.groupBy("_cluster", "_block")
-        .cogroup(doc_keyed.groupBy("_cluster", "_block"))
-        .applyInPandas(lambda qs, ds: kernel(_as_vectors(qs), _as_vectors(ds)), HIT_SCHEMA)
+    partial = clustered_pairs(
+        questions.select("query_id", "embedding"), docs.select("row_id", "embedding"), kernel, HIT_SCHEMA,
+        threshold, metric, clusters=clusters, docs_per_block=docs_per_block, train_rows=train_rows, seed=seed,
+        probes=probes,
     )
     return rank_hits(partial, k)
 
-
 def topic_model(vectors: DataFrame, k: int = DEFAULT_TOPICS, seed: int = 7, train_rows: int = 200_000):
     """Fitted k-means model of the feedback vectors (MLlib, distributed Lloyd iterations).
 
