@@ -307,3 +307,16 @@ def test_stream_can_keep_running(spark, data_root, scratch_dir):
     got = jobs.read_latest_version(spark, out)
     want = dashboard.counts_by(read_table(spark, tables, "backlog_items"), "customer")
     assert _rows(got, ["customer", "n"]) == _rows(want, ["customer", "n"])
+
+
+def test_quarantine_and_clean_line_tables(spark, data_root, scratch_dir):
+    lines = read_table(spark, str(data_root / "odd"), "contract_lines")
+    n_quarantine, n_clean = sales.split_quarantine(lines, str(scratch_dir / "q"), str(scratch_dir / "c"))
+    bad = sales.quarantine_lines(lines).select("source_file", "source_row").distinct()
+    flagged = lines.join(bad, ["source_file", "source_row"], "left_semi").count()
+    assert n_quarantine == sales.quarantine_lines(lines).count()
+    assert n_clean + flagged == lines.count()
+    clean = spark.read.parquet(str(scratch_dir / "c"))
+    assert clean.columns == lines.columns
+    stored = sales.write_clean_lines(lines, str(scratch_dir / "clean"))
+    assert "kunde" not in stored.columns and stored.count() == lines.count()
