@@ -320,3 +320,29 @@ def test_quarantine_and_clean_line_tables(spark, data_root, scratch_dir):
     assert clean.columns == lines.columns
     stored = sales.write_clean_lines(lines, str(scratch_dir / "clean"))
     assert "kunde" not in stored.columns and stored.count() == lines.count()
+
+
+def test_publish_catalog_table_and_markdown_reports(spark, scratch_dir):
+    from vocalyst.functions.sales import rint_places
+    from vocalyst.sources.publish import publish_table
+    from vocalyst.sources.reports import read_markdown_files
+
+    backlog = spark.createDataFrame([("Aheim", "Usability")], "Kunde string, `Kategorie (neu)` string")
+    assert publish_table(backlog, "published_backlog") == 1
+    assert spark.table("published_backlog").columns == ["Kunde", "Kategorie_neu"]
+    with pytest.raises(PublishError):
+        publish_table(spark.createDataFrame([], "Kunde string"), "published_backlog")
+    assert spark.table("published_backlog").count() == 1  # the refused publication left the table as it was
+
+    folder = scratch_dir / "reports"
+    folder.mkdir()
+    (folder / "Finaler_Report.md").write_text("# Top-5 Epics\nzwei Zeilen", encoding="utf-8")
+    (folder / "notizen.txt").write_text("kein Bericht", encoding="utf-8")
+    rows = read_markdown_files(spark, str(folder), "epics").collect()
+    assert [(r.kind, r.markdown) for r in rows] == [("epics", "# Top-5 Epics\nzwei Zeilen")]
+
+    import numpy as np
+
+    values = [1.015, 92.5, 2.675, -0.125, 1234.565]
+    nums = spark.createDataFrame([(v,) for v in values], "x double")
+    assert [r[0] for r in nums.select(rint_places("x", 2)).collect()] == [float(np.round(v, 2)) for v in values]

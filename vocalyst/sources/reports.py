@@ -47,7 +47,8 @@ def _single_order():
 
 def read_markdown_files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """Existing ``.md`` report files as store rows (one report per file)."""
-    files = spark.read.option("wholetext", "true").option("pathGlobFilter", "*.md").text(folder)
+    # Keyword arguments: text() would otherwise reset ``wholetext`` to its default.
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.md")
     return files.select(
         F.lit(None).cast("bigint").alias("report_id"), F.lit(kind).alias("kind"),
         F.lit(None).cast("timestamp").alias("created_at"), F.col("value").alias("markdown"),

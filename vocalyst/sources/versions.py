@@ -46,11 +46,3 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
 
 def write_version(df: DataFrame, table: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(table, version))
-
-
-def write_next(df: DataFrame, table: str) -> int:
-    """Write ``df`` as the version after the newest one; returns its number."""
-    versions = complete_versions(df.sparkSession, table)
-    nxt = (versions[-1] + 1) if versions else 1
-    write_version(df, table, nxt)
-    return nxt
