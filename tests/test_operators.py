@@ -228,3 +228,14 @@ def test_search_embeds_questions_once(spark):
     hits = search(embedded, docs).collect()
     assert calls.value == 6
     assert {(r.query_id, r.row_id) for r in hits} == {(i, i % 4) for i in range(6)}
+
+
+def test_ordinal_with_default_shuffle_partitions(spark):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "200")
+        df = spark.range(0, 5000).select((F.col("id") * 7 % 5000).alias("k"), F.lit("x").alias("v"))
+        rows = with_ordinal(df.repartition(13), [F.col("k").desc()], name="i", start=0).collect()
+        assert sorted((r.i, r.k) for r in rows) == [(i, 4999 - i) for i in range(5000)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
