@@ -346,3 +346,19 @@ def test_publish_catalog_table_and_markdown_reports(spark, scratch_dir):
     values = [1.015, 92.5, 2.675, -0.125, 1234.565]
     nums = spark.createDataFrame([(v,) for v in values], "x double")
     assert [r[0] for r in nums.select(rint_places("x", 2)).collect()] == [float(np.round(v, 2)) for v in values]
+
+
+def test_documents_from_uploaded_csv_files(spark, scratch_dir):
+    from vocalyst.plans.retrieval import documents
+
+    # Two made-up uploads with different headers.
+    (scratch_dir / "a.csv").write_text("customer;text\nAheim;Druck hakt\nBeheim;\n", encoding="utf-8")
+    (scratch_dir / "b.csv").write_text("module;text;extra\nKarten;Zoom fehlt;1\n", encoding="utf-8")
+    a = read_csv_lenient(spark, str(scratch_dir / "a.csv"))
+    b = read_csv_lenient(spark, str(scratch_dir / "b.csv"))
+    got = [r.content for r in documents(a, b).orderBy("row_id").collect()]
+    assert got == [
+        "Kunde/Modul: Aheim  | Feedback: Druck hakt",
+        "Kunde/Modul: Beheim  | Feedback: ",
+        "Kunde/Modul:  Karten | Feedback: Zoom fehlt",
+    ]

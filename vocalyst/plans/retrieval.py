@@ -46,9 +46,13 @@ def stack_by_name(*tables: DataFrame) -> DataFrame:
     """Stack tables by column name; a column another table lacks reads as ''; nulls read as ''.
 
     Adds ``_src`` (the table's position) so the original order can be restored.
+    A table without ``row_no`` (a plain uploaded file) is numbered in read order
+    by an id taken at the scan.
     """
     stacked = None
     for i, t in enumerate(tables):
+        if "row_no" not in t.columns:
+            t = t.withColumn("row_no", F.monotonically_increasing_id())
         t = t.select(*[F.col(c).cast("string").alias(c) for c in t.columns if c != "row_no"],
                      F.col("row_no"), F.lit(i).alias("_src"))
         stacked = t if stacked is None else stacked.unionByName(t, allowMissingColumns=True)
