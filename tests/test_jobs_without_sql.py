@@ -113,3 +113,19 @@ def test_epic_report_through_a_model_calls_each_node_once(spark, tables):
         nodes += n
     assert len(rows) == 1 and rows[0].markdown.startswith("- [Zeilen]")
     assert levels == 2 and calls.value == n_batches + nodes
+
+
+def test_answers_from_uploaded_tables(spark, scratch_dir):
+    from vocalyst.sources.csv import read_csv_lenient
+
+    # A made-up upload and made-up questions.
+    (scratch_dir / "a.csv").write_text(
+        "customer;text\nAheim;Der Druckdialog hängt beim Speichern\nBeheim;Die Suche ist sehr langsam\n", encoding="utf-8"
+    )
+    upload = read_csv_lenient(spark, str(scratch_dir / "a.csv"))
+    questions = spark.createDataFrame(
+        [(1, 7, "Druckdialog hängt beim Speichern"), (2, 7, "Wetter morgen")], "query_id long, conv_id long, text string"
+    )
+    got = {r.query_id: r for r in chat.answers_from_tables([upload], questions).collect()}
+    assert not got[1].refused and "(Zeile 0)" in got[1].answer and "Druckdialog" in got[1].answer
+    assert got[2].refused and got[2].answer == chat.REFUSAL

@@ -170,3 +170,22 @@ def feedback_qa_answers(spark: SparkSession, tables_dir: str, backend: Backend =
 def report_chat_answers(spark: SparkSession, tables_dir: str, backend: Backend = OfflineBackend()) -> DataFrame:
     """Answers to follow-up questions about a stored report, with the report as context."""
     return report_answers(read_table(spark, tables_dir, "chat_turns"), read_table(spark, tables_dir, "reports"), backend)
+
+
+def answers_from_tables(tables: list[DataFrame], questions: DataFrame, turns: DataFrame | None = None,
+                        backend: Backend = OfflineBackend(), embed=None) -> DataFrame:
+    """Uploaded tables and plain-text questions to grounded answers.
+
+    The tables are stacked by column name and rendered as numbered documents;
+    documents and questions are embedded by the same embedder (the offline
+    hashing embedder unless ``embed(df, text_col)`` is given) and answered by
+    :func:`qa_answers`. ``questions`` has ``query_id``, ``conv_id`` and ``text``.
+    """
+    from vocalyst.plans.retrieval import documents, hashing_embedder
+
+    embed = embed or hashing_embedder
+    docs = materialize(embed(documents(*tables), "content").select("row_id", "content", "embedding"))
+    asked = materialize(embed(questions.select("query_id", "conv_id", "text"), "text"))
+    if turns is None:
+        turns = questions.sparkSession.createDataFrame([], "conv_id long, turn long, role string, text string")
+    return qa_answers(asked, docs, turns, backend)
