@@ -50,3 +50,16 @@ def test_batches_cover_each_text_once(spark, data_root):
     for r in rows:
         start = r.batch_start - 1
         assert r.batch_text == "\n".join("- " + t for t in texts[start:start + 50])
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_root, scratch_dir, capsys):
+    from vocalyst.cli import available_jobs, main
+
+    jobs = available_jobs()
+    assert "sales_icp_matrix" in jobs and "feedback_counts_stream" in jobs
+    assert main(["list"]) == 0
+    assert "ideal_customer" in capsys.readouterr().out
+    out = str(scratch_dir / "ideal")
+    assert main(["run", "ideal_customer", "--tables", str(data_root / "sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 1
+    assert main(["run", "no_such_job", "--tables", str(data_root / "sf0.001")]) == 2
