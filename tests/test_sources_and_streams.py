@@ -362,3 +362,31 @@ def test_documents_from_uploaded_csv_files(spark, scratch_dir):
         "Kunde/Modul: Beheim  | Feedback: ",
         "Kunde/Modul:  Karten | Feedback: Zoom fehlt",
     ]
+
+
+def test_workbook_reader_with_repeated_and_blank_headers(spark, scratch_dir):
+    import zipfile
+
+    from vocalyst.sources.workbook import scan_workbooks
+
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    folder = scratch_dir / "books"
+    folder.mkdir()
+    # A made-up sheet: header "Kunde", blank, "Kunde" again, "Gesamt".
+    with zipfile.ZipFile(folder / "doppelt.xlsx", "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {ns} xmlns:r="{rel}"><sheets>'
+                   '<sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml" Type="x"/></Relationships>')
+        def cell(ref, text):
+            return f'<c r="{ref}" t="inlineStr"><is><t>{text}</t></is></c>'
+
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {ns}><sheetData>'
+                   f'<row r="1">{cell("A1", "Kunde")}{cell("C1", "Kunde")}{cell("D1", "Gesamt")}</row>'
+                   f'<row r="2">{cell("A2", "Aheim")}{cell("B2", "?")}{cell("C2", "Beheim")}{cell("D2", "5")}</row>'
+                   "</sheetData></worksheet>")
+    df = scan_workbooks(spark, str(folder))
+    assert df.columns == ["source_file", "source_row", "Kunde", "Gesamt"]
+    assert [tuple(r) for r in df.collect()] == [("doppelt.xlsx", 2, "Aheim", "5")]
