@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vocalyst.llm.common import map_batches
 
@@ -106,6 +107,36 @@ class BucketCounter:
         """A bit per bucket: whether it counted more than one hash."""
         return self.summary(rows, open_hasher, lambda counts: np.packbits(counts > 1, bitorder="little"))
 
+    def present(self, keys: DataFrame) -> np.ndarray:
+        """A bit per bucket: whether any of the 64-bit ``keys`` (one column) falls into it."""
+        rows = keys.select(F.col(keys.columns[0]).alias("key"))
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                hashes = mixed(b.column("key").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
+                yield pa.RecordBatch.from_arrays([pa.array([hashes.tobytes()], pa.binary())], ["text"])
+
+        return self.summary(map_batches(rows, pack, "text binary"), lambda: lambda data: np.frombuffer(data, np.uint64),
+                            lambda counts: np.packbits(counts > 0, bitorder="little"))
+
     def contains(self, bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         at = self.bucket(hashes)
         return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+KEYS = BucketCounter(blocks=2048)
+
+
+def rows_with(rows: DataFrame, keys: DataFrame, id_col: str = "id") -> DataFrame:
+    """The rows whose integer id is among ``keys``, and a few others: a cheap filter before a join.
+
+    The keys go to the tasks as a table of bits of fixed size, so ``rows`` is not shuffled whole.
+    """
+    bits = rows.sparkSession.sparkContext.broadcast(KEYS.present(keys))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            ids = b.column(id_col).to_numpy(zero_copy_only=False).astype(np.int64)
+            yield b.filter(pa.array(KEYS.contains(bits.value, mixed(ids.view(np.uint64)))))
+
+    return map_batches(rows, keep, rows.schema)

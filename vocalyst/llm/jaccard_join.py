@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocalyst.llm.common import keep_rows, map_batches, stored, texts_of
-from vocalyst.llm.hashing import BASE, BucketCounter, RollingHash, mixed
+from vocalyst.llm.hashing import BASE, BucketCounter, RollingHash, mixed, rows_with
 from vocalyst.operators.components import connected_components
 
 _SPACE = np.zeros(256, bool)
@@ -63,7 +63,7 @@ def _texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return batch.column(column).cast(pa.binary()).to_pylist()
 
 
-COUNTER = BucketCounter(blocks=1024)
+COUNTER, PAIRS = BucketCounter(blocks=1024), BucketCounter(blocks=4096)
 
 
 def _frequency_classes(counts: np.ndarray) -> np.ndarray:
@@ -113,15 +113,34 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 batch.column("id").cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                          pa.binary()),
-                pa.array([index_tokens(s, classes.value, percent).view(np.int64) if len(s) else [] for s in sets],
-                         pa.list_(pa.int64())),
+                pa.array([index_tokens(s, classes.value, percent).tobytes() if len(s) else b"" for s in sets],
+                         pa.binary()),
             ], ["id", "n", "digest", "signatures"])
 
-    signed = stored(map_batches(rows, sign, "id long, n long, digest binary, signatures array<long>"), "signatures")
+    signed = stored(map_batches(rows, sign, "id long, n long, digest binary, signatures binary"), "signatures")
+    # Most signatures occur once; a table of bits rules them out before anything is shuffled.
+    repeated = docs.sparkSession.sparkContext.broadcast(PAIRS.repeated(
+        signed.select(F.col("signatures").alias("text")), lambda: lambda data: np.frombuffer(data, np.uint64)))
+
+    def unroll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = [np.frombuffer(t, np.uint64) for t in _texts(batch, "signatures")]
+            sizes = [len(t) for t in tokens]
+            tokens = np.concatenate(tokens or [np.zeros(0, np.uint64)])
+            rows = pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(np.arange(len(sizes)), sizes)), pa.array(tokens.view(np.int64))], ["at", "token"])
+            rows = rows.filter(pa.array(PAIRS.contains(repeated.value, tokens)))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(rows.column("at")) for c in ("id", "n")), rows.column("token")],
+                ["id", "n", "token"])
+
     equal = signed.where("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("first"))
-    sets = signed.join(equal, "digest", "left").select(
-        "id", "n", F.coalesce("first", "id").alias("first"), "signatures")
-    index = stored(sets.where("id = first and n > 5").select("id", "n", F.explode("signatures").alias("token")), "index")
+    sets = stored(signed.select("id", "n", "digest").join(equal, "digest", "left").select(
+        "id", "n", F.coalesce("first", "id").alias("first")), "sets")
+    distinct = sets.where("id = first and n > 5").select("id").distinct()
+    index = map_batches(signed.select("id", "n", "signatures").where("id is not null"), unroll,
+                        "id long, n long, token long").join(distinct, "id", "left_semi")
+    index = stored(index, "index")
     hubs = index.groupBy("token").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
     met = stored(index.join(hubs, "token").select("token", "id", "n", "hub"), "meetings")
 
@@ -162,7 +181,7 @@ def _verified(rows: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
 
     texts = rows.where("id is not null").select(F.col("id").cast("long").alias("id"), "text")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(texts.join(needed, "id", "left_semi").dropDuplicates(["id"]), "pair-texts")
+    texts = stored(rows_with(texts, needed).join(needed, "id", "left_semi").dropDuplicates(["id"]), "pair-texts")
     both = (
         pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
         .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
