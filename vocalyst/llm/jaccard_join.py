@@ -84,13 +84,13 @@ def index_tokens(tokens: np.ndarray, classes: np.ndarray, percent: int) -> np.nd
     rare = rare[np.argsort(kind[kind < 2], kind="stable")]
     need = n - shared + 1
     if len(rare) >= need:
-        return rare[:need]
+        return mixed(rare[:need])  # small hashes by choice; mixed again they fill all buckets evenly
     frequent = tokens[kind >= 2]
     # No rare token is shared: each of them is a difference, and the rest of the sets may differ in this many more.
     missing = n - shared - len(rare)
     differ = (100 - percent) * n // percent - len(rare)
     chosen = frequent[:differ + missing + 2]
-    return np.concatenate([rare, mixed(chosen[:-1] * np.uint64(BASE) + chosen[1:])])
+    return np.concatenate([mixed(rare), mixed(chosen[:-1] * np.uint64(BASE) + chosen[1:])])
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
