@@ -83,7 +83,7 @@ class BucketCounter:
                 for text in batch.column("text").cast(pa.binary()).to_pylist():
                     held.append(hasher(text))
                     size += len(held[-1])
-                    if size > 8_000_000:
+                    if size > 2_000_000:
                         yield flush()
                         held, size = [], 0
             if size:

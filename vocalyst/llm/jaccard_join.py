@@ -69,7 +69,7 @@ COUNTER, PAIRS = BucketCounter(blocks=1024), BucketCounter(blocks=4096)
 def _frequency_classes(counts: np.ndarray) -> np.ndarray:
     """Class 0 (rare) to 3 (frequent) of each bucket, two bits each."""
     usual = counts.mean()  # what collisions alone put into a bucket
-    kind = np.digitize(counts - usual, [4 + 4 * usual**0.5, 48 + 8 * usual**0.5, 1000 + 16 * usual**0.5])
+    kind = np.digitize(counts - usual, [1 + 3 * usual**0.5, 48 + 8 * usual**0.5, 1000 + 16 * usual**0.5])
     four = kind.astype(np.uint8).reshape(-1, 4)
     return four[:, 0] | four[:, 1] << 2 | four[:, 2] << 4 | four[:, 3] << 6
 
@@ -141,10 +141,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     index = map_batches(signed.select("id", "n", "signatures").where("id is not null"), unroll,
                         "id long, n long, token long").join(distinct, "id", "left_semi")
     index = stored(index, "index")
-    hubs = index.groupBy("token").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
+    hubs = index.groupBy("token").agg(
+        F.min(F.struct("id", "n")).alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
     met = stored(index.join(hubs, "token").select("token", "id", "n", "hub"), "meetings")
+    # Sets of too different size cannot link.
+    fits = F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent
 
-    spokes = stored(met.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "spokes")
+    spokes = stored(met.where((F.col("id") != F.col("hub.id")) & fits).select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), "spokes")
     links = _verified(rows, spokes, words, percent)
     nodes = met.select("id").distinct()
     groups = connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst")), "id")

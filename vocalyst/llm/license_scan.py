@@ -107,9 +107,17 @@ class Rule:
     phrase: bool = False
 
 
-def _words(title: str) -> bytes:
-    return b"(?:" + b"|".join(GAP.join(re.escape(w.encode()) for w in t.split())
-                              for t in sorted(title.split("|"), key=len, reverse=True)) + b")"
+NOUN = rb"licen[cs]e"
+
+
+def _words(titles: str, noun: bool = False) -> bytes:
+    """Any of the titles, longest first; with ``noun`` each must name a licence. "version 3" also matches "v3" and "3"."""
+    out = []
+    for title in sorted(titles.split("|"), key=len, reverse=True):
+        words = GAP.join(re.escape(w.encode()) for w in title.split())
+        words = words.replace(b"version" + GAP, b"(?:version" + GAP + b"|v)?")
+        out.append(words + (GAP + NOUN if noun and "license" not in title else b""))
+    return b"(?:" + b"|".join(out) + b")"
 
 
 def rules() -> list[Rule]:
@@ -118,18 +126,18 @@ def rules() -> list[Rule]:
            for p, label in PHRASES.items()]
     grant = rb"(?:licensed|released|distributed|available|published)" + GAP + rb"(?:under|on|by)" + GAP
     terms = rb"(?:the" + GAP + rb")?(?:terms" + GAP + rb"(?:and" + GAP + rb"conditions" + GAP + rb")?of" + GAP + rb")?(?:the" + GAP + rb")?"
-    noun = rb"licen[cs]e"
     for name, keyword, title, address in LICENCES:
         keys, words = tuple(k.encode() for k in keyword.split("|")), _words(title)
         forms = [
             ("tag", rb"spdx-license-identifier:[ \t(]*" + re.escape(name.lower().encode()), 6, 0.99),
             ("address", rb"(?:https?://|www\.)(?:www\.)?" + re.escape(address.encode()), 5, 0.95),
-            ("grant", EDGE + grant + terms + words + b"(?:" + GAP + noun + b")?" + END, 4, 0.9),
-            ("version", EDGE + words + GAP + noun + GAP + rb"(?:version" + GAP + rb"|v)?[0-9]+(?:\.[0-9]+)?" + END, 3, 0.8),
-            ("title", EDGE + words + GAP + noun + END, 2, 0.7),
-            ("field", EDGE + noun + rb"[ \t]*[:=][ \t\"']*" + words + END, 1, 0.6),
+            ("grant", EDGE + grant + terms + words + b"(?:" + GAP + NOUN + b")?" + END, 4, 0.9),
+            ("version", EDGE + _words(title, noun=True) + GAP + rb"(?:version" + GAP + rb"|v)?[0-9]+(?:\.[0-9]+)?" + END, 2, 0.8),
+            ("title", EDGE + _words(title, noun=True) + END, 2, 0.7),
+            ("field", EDGE + NOUN + rb"[ \t]*[:=][ \t\"']*" + words + END, 1, 0.6),
         ]
-        out += [Rule(f"{name} {form}", name, keys, pattern, rank, sure) for form, pattern, rank, sure in forms]
+        exact = name[-1].isdigit()  # a licence with its version says more than its family
+        out += [Rule(f"{name} {form}", name, keys, pattern, 2 * rank + exact, sure) for form, pattern, rank, sure in forms]
     return sorted(out, key=lambda r: -r.priority)
 
 
