@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from vocalyst.plans import chat, epics, retrieval, sales
+from vocalyst.functions.html import page_text
+from vocalyst.operators.inference import CallableBackend, call_model
+from vocalyst.sources import workbook
 from vocalyst.sources.tables import read_table
 
 
@@ -67,15 +70,41 @@ def test_report_chat_answers_come_from_the_report(spark, tables):
         assert a.answer == chat.NO_REPORT_MATCH or a.answer in reports[a.report_id].split("\n")
 
 
-def test_reduce_tree_matches_direct_merge(spark, tables):
+def test_epics_have_the_true_counts_for_any_fan_in(spark, tables):
     extracts = read_table(spark, tables, "ticket_extracts")
-    themed = epics.batch_themes(extracts, keep=1000)
-    direct = {r.theme: r.m for r in themed.groupBy("theme").agg(F.sum("mentions").alias("m")).collect()}
-    nodes = themed.select(((F.col("batch_start") - 1) / 50).cast("bigint").alias("node"), "theme", "mentions", "reason")
-    n_batches = epics.totals(extracts).first().n_batches
-    root, levels = epics.tree_reduce(nodes, n_batches, epics._merge_themes(1000), fan_in=3)
-    assert levels >= 2
-    assert {r.theme: r.mentions for r in root.collect()} == direct
+    themes = extracts.select(F.regexp_extract("text", epics.THEME, 1).alias("theme")).where("theme <> ''")
+    counts = themes.groupBy("theme").count().orderBy(F.col("count").desc(), "theme").limit(5)
+    want = {r.theme: r["count"] for r in counts.collect()}
+    for fan_in in (8, 50):
+        root, _ = epics.epic_tree(extracts, fan_in=fan_in)
+        assert {r.theme: r.mentions for r in root.collect()} == want
+
+
+def test_one_bad_prompt_fails_alone(spark):
+    def factory():
+        def model(prompts):
+            if any("bad" in p for p in prompts):
+                raise ValueError("refused")
+            return [p.upper() for p in prompts]
+
+        return model
+
+    prompts = spark.createDataFrame([(i, "bad" if i == 7 else "fine") for i in range(20)], "k int, p string").coalesce(1)
+    rows = call_model(prompts, F.col("p"), ["k"], CallableBackend(factory), F.lit(None)).collect()
+    assert [r.k for r in rows if r.reply is None] == [7]
+    assert [r.k for r in rows if r.error is not None] == [7]
+
+
+def test_page_text_keeps_stray_brackets_and_templates():
+    assert page_text("<p> a<3 und  x  <  y </p><template>t</template>") == "a<3 und  x  <  y t"
+
+
+def test_workbook_rows(spark, tables):
+    rows = workbook.contract_workbook_scan(spark, tables).collect()
+    paths = {r.path for r in read_table(spark, tables, "contract_workbooks").select("path").collect()}
+    assert {r.path for r in rows} <= paths
+    read = [r for r in rows if r.error is None]
+    assert read and all(r.source_row > 1 and r.cells for r in read if any((r.cells or {}).values()))
 
 
 def test_sales_brief_and_markdown_table(spark, tables):

@@ -18,29 +18,37 @@ from pyspark.sql.types import StringType
 
 from vocalyst.session import ship_package
 
-_SKIPPED = {"script", "style", "template"}
+_SKIPPED = {"script", "style"}
 
 
 class _TextCollector(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parts: list[str] = []
+        self._open: list[str] = []  # pieces of one run of text; a stray "<" splits it
         self._skip = 0
 
+    def end_run(self) -> None:
+        if piece := "".join(self._open).strip():
+            self.parts.append(piece)
+        self._open = []
+
+    def handle_comment(self, data):
+        self.end_run()
+
     def handle_starttag(self, tag, attrs):
+        self.end_run()
         if tag in _SKIPPED:
             self._skip += 1
 
     def handle_endtag(self, tag):
+        self.end_run()
         if tag in _SKIPPED and self._skip:
             self._skip -= 1
 
     def handle_data(self, data):
-        if self._skip:
-            return
-        piece = data.strip()
-        if piece:
-            self.parts.append(piece)
+        if not self._skip:
+            self._open.append(data)
 
 
 def page_text(raw: bytes | str | None) -> str | None:
@@ -53,6 +61,7 @@ def page_text(raw: bytes | str | None) -> str | None:
     parser = _TextCollector()
     parser.feed(html)
     parser.close()
+    parser.end_run()
     return " ".join(parser.parts)
 
 

@@ -54,6 +54,13 @@ class CallableBackend:
 Backend = OfflineBackend | CallableBackend
 
 
+def _replies(model: ModelFn, prompts: list[str]) -> list[str | None]:
+    out = list(model(prompts))
+    if len(out) != len(prompts):
+        raise ValueError(f"model returned {len(out)} replies for {len(prompts)} prompts")
+    return [None if r is None else str(r) for r in out]
+
+
 def _call_partitions(factory: Callable[[], ModelFn], batch_size: int, keep: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = None
@@ -70,12 +77,13 @@ def _call_partitions(factory: Callable[[], ModelFn], batch_size: int, keep: list
                 for start in range(0, len(prompts), batch_size):
                     chunk = prompts[start:start + batch_size]
                     try:
-                        out = list(model(chunk))
-                        if len(out) != len(chunk):
-                            raise ValueError(f"model returned {len(out)} replies for {len(chunk)} prompts")
-                        replies[start:start + batch_size] = [None if r is None else str(r) for r in out]
-                    except Exception as exc:
-                        errors[start:start + batch_size] = [f"{type(exc).__name__}: {exc}"] * len(chunk)
+                        replies[start:start + batch_size] = _replies(model, chunk)
+                    except Exception:  # find out which prompt it was: the others still get their reply
+                        for i, prompt in enumerate(chunk, start):
+                            try:
+                                replies[i] = _replies(model, [prompt])[0]
+                            except Exception as exc:
+                                errors[i] = f"{type(exc).__name__}: {exc}"
             out_pdf = pdf[keep].copy()
             out_pdf["reply"] = replies
             out_pdf["error"] = errors

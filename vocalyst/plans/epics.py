@@ -42,15 +42,14 @@ HOLDOUT_MODULUS = 5
 
 # Instruction for one batch when a real model is used.
 BATCH_PROMPT = (
-    "Hier sind Problembeschreibungen aus Support-Tickets, eine pro Zeile.\n"
-    "Nenne die drei bis fünf Probleme, die am häufigsten vorkommen, je Zeile im Format:\n"
-    "- [Thema] - kurzer Grund\n\nBeschreibungen:\n"
+    "Jede Zeile mit einem Spiegelstrich ist eine Kundenmeldung. Zähle, welche Ursachen mehrfach auftreten. "
+    "Gib höchstens fünf Zeilen aus, häufigste zuerst, im Muster: - [Thema] - Begründung\n\n"
 )
 # Instruction for merging notes when a real model is used; {total} is the ticket count.
 REDUCE_PROMPT = (
-    "Unten stehen Zwischenergebnisse aus der Auswertung von {total} Tickets.\n"
-    "Führe gleiche Themen zusammen und erstelle daraus eine Liste der fünf wichtigsten Epics.\n"
-    "Beginne mit dem Satz: Analysiert wurden {total} Tickets.\n\nZwischenergebnisse:\n"
+    "Analysiert wurden {total} Tickets. Wiederhole diesen Satz als erste Zeile.\n"
+    "Fasse danach die folgenden Themenlisten zu einer Rangliste mit fünf Einträgen zusammen; "
+    "gleichbedeutende Themen zählen gemeinsam.\n\n"
 )
 REPORT_TITLE = "# Top-5 Epics"
 
@@ -95,8 +94,8 @@ def totals(extracts: DataFrame) -> DataFrame:
 # --- offline summaries -------------------------------------------------------------------
 
 
-def batch_themes(extracts: DataFrame, keep: int = PROBLEMS_PER_BATCH) -> DataFrame:
-    """Per batch: its most frequent themes with mention counts and a sample reason."""
+def batch_themes(extracts: DataFrame, keep: int | None = None) -> DataFrame:
+    """Per batch: its themes (the ``keep`` most frequent, or all) with mention counts and a sample reason."""
     lines = numbered_texts(extracts)
     themed = lines.select(
         "batch_start", F.regexp_extract("text", THEME, 1).alias("theme"),
@@ -105,6 +104,8 @@ def batch_themes(extracts: DataFrame, keep: int = PROBLEMS_PER_BATCH) -> DataFra
     counted = themed.groupBy("batch_start", "theme").agg(
         F.count(F.lit(1)).alias("mentions"), F.min("reason").alias("reason")
     )
+    if keep is None:
+        return counted
     w = Window.partitionBy("batch_start").orderBy(F.col("mentions").desc(), "theme")
     return counted.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= keep).drop("pos")
 
@@ -123,7 +124,7 @@ def summaries(extracts: DataFrame, backend: Backend = OfflineBackend()) -> DataF
     """Per batch: a summary of its most frequent problems (``reply``) or the call's error."""
     b = batches(extracts)
     if isinstance(backend, OfflineBackend):
-        rendered = render_themes(batch_themes(extracts), "batch_start")
+        rendered = render_themes(batch_themes(extracts, PROBLEMS_PER_BATCH), "batch_start")
         return b.join(rendered, "batch_start", "left").select(
             "batch_start", "n_texts", F.coalesce("summary", F.lit("")).alias("summary"),
             F.lit(None).cast("string").alias("error"),
@@ -150,15 +151,9 @@ def notes(batch_summaries: DataFrame, fan_in: int = REPORT_FAN_IN) -> DataFrame:
     )
 
 
-def _merge_themes(keep: int):
-    def merge(rows: DataFrame) -> DataFrame:
-        summed = rows.groupBy("node", "theme").agg(
-            F.sum("mentions").alias("mentions"), F.min("reason").alias("reason")
-        )
-        w = Window.partitionBy("node").orderBy(F.col("mentions").desc(), "theme")
-        return summed.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= keep).drop("pos")
-
-    return merge
+def _merge_themes(rows: DataFrame) -> DataFrame:
+    """Sum the mentions per theme; none is dropped on the way, so the root has the true counts."""
+    return rows.groupBy("node", "theme").agg(F.sum("mentions").alias("mentions"), F.min("reason").alias("reason"))
 
 
 def epic_tree(extracts: DataFrame, fan_in: int = TREE_FAN_IN, keep: int = EPICS,
@@ -169,8 +164,9 @@ def epic_tree(extracts: DataFrame, fan_in: int = TREE_FAN_IN, keep: int = EPICS,
                           "theme", "mentions", "reason")
     if n_batches is None:
         n_batches = totals(extracts).first()["n_batches"]
-    root, levels = tree_reduce(nodes, max(int(n_batches), 1), _merge_themes(keep), fan_in)
-    return root, levels
+    root, levels = tree_reduce(nodes, max(int(n_batches), 1), _merge_themes, fan_in)
+    top = Window.partitionBy("node").orderBy(F.col("mentions").desc(), "theme")
+    return root.withColumn("pos", F.row_number().over(top)).where(F.col("pos") <= keep).drop("pos"), levels
 
 
 def _merge_notes(backend: CallableBackend, total: int):
@@ -185,13 +181,13 @@ def _merge_notes(backend: CallableBackend, total: int):
 
 
 def report_markdown(epics: DataFrame, n_tickets: int) -> DataFrame:
-    """The offline report: title, ticket total, then the epics with mentions and reason."""
+    """The offline report: ticket total, title, then the epics with mentions and reason."""
     ranked = epics.withColumn(
         "rank", F.row_number().over(Window.partitionBy("node").orderBy(F.col("mentions").desc(), "theme"))
     )
     line = F.concat(F.lit("## "), F.col("rank").cast("string"), F.lit(". "), F.col("theme"), F.lit("\n"),
                     F.col("reason"), F.lit(" ("), F.col("mentions").cast("string"), F.lit(" Nennungen)"))
-    head = f"{REPORT_TITLE}\nAnalysiert wurden {n_tickets} Tickets.\n"
+    head = f"Analysiert wurden {n_tickets} Tickets.\n\n{REPORT_TITLE}\n"
     return ranked.groupBy("node").agg(F.array_sort(F.collect_list(F.struct("rank", line.alias("l")))).alias("ls")).select(
         F.concat(F.lit(head), F.array_join(F.transform("ls", lambda x: x["l"]), "\n")).alias("markdown")
     )

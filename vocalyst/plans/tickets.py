@@ -39,10 +39,8 @@ EXTRACT_HEADERS = {
 
 # Instruction sent with each ticket when a real model is used.
 EXTRACT_PROMPT = (
-    "Lies das folgende Support-Ticket. Ignoriere Signaturen, Kontaktdaten und zitierte Mails.\n"
-    "Ist es Routine-Support (Passwort, Drucker, Neustart, Dank), antworte nur mit: IRRELEVANT\n"
-    "Sonst beschreibe das konkrete Software-Problem, den Workaround, die fehlende Funktion oder "
-    "das Bedienproblem in ein bis zwei Sätzen.\n\nTicket:\n"
+    "Welchen Mangel am Produkt meldet dieser Text? Antworte mit höchstens zwei Sätzen ohne Namen und Kontaktdaten. "
+    "Meldet er keinen, antworte mit dem einen Wort IRRELEVANT.\n\n"
 )
 
 # Offline extractor: a ticket without a problem sentence counts as routine support.

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from vocalyst.session import ship_package
+from vocalyst.sources.tables import read_table
 
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -136,3 +137,30 @@ def scan_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> Da
         "source_file", "source_row",
         *[F.get("values", F.array_position("header", F.lit(n)).cast("int") - 1).alias(n) for n in names],
     )
+
+
+def workbook_rows(files: DataFrame) -> DataFrame:
+    """Rows of the first sheet of workbooks held as ``path`` and ``content``.
+
+    One row per sheet row below the header: ``path``, ``source_row`` and ``cells``, a map from
+    header to text. A workbook that cannot be read gives one row with only ``path`` and ``error``.
+    """
+    ship_package(files.sparkSession)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"], strict=True):
+                try:
+                    header, *rows = first_sheet_rows(bytes(content)) or [(1, [])]
+                    out = [(path, n, {h: v for h, v in zip(header[1], values) if h}, None) for n, values in rows]
+                except Exception as exc:  # kept as a row, so one bad file does not stop the others
+                    out = [(path, None, None, f"{type(exc).__name__}: {exc}")]
+                yield pd.DataFrame(out, columns=["path", "source_row", "cells", "error"]).astype({"source_row": "Int64"})
+
+    return files.select("path", "content").mapInPandas(
+        read, "path string, source_row long, cells map<string, string>, error string")
+
+
+def contract_workbook_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first sheet of every stored contract workbook, as text cells by header."""
+    return workbook_rows(read_table(spark, tables_dir, "contract_workbooks"))
