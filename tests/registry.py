@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from vocalyst.plans import chat, dashboard, epics, retrieval, sales, survey, tickets
+from vocalyst.plans import chat, dashboard, epics, requests, retrieval, sales, survey, tickets, uploads
 from vocalyst.streaming import jobs as streams
 
-MODULES = (sales, dashboard, survey, tickets, epics, retrieval, chat, streams)
+MODULES = (sales, dashboard, survey, tickets, epics, retrieval, chat, uploads, requests, streams)
 STREAMING = {
     "feedback_counts_stream", "sales_icp_stream", "survey_backlog_stream", "ticket_extracts_stream",
     "weekly_feedback_volume", "reply_failure_monitor",

@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from vocalyst.plans import chat, dashboard, epics, retrieval, sales, survey, tickets
+from vocalyst.plans import chat, dashboard, epics, requests, retrieval, sales, survey, tickets, uploads
 from vocalyst.streaming import jobs as streaming_jobs
 
-_MODULES = (sales, dashboard, survey, tickets, epics, retrieval, chat, streaming_jobs)
+_MODULES = (sales, dashboard, survey, tickets, epics, retrieval, chat, uploads, requests, streaming_jobs)
 
 
 def available_jobs() -> dict[str, object]:

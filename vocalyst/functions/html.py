@@ -73,4 +73,5 @@ def _html_to_text_udf(content: pd.Series) -> pd.Series:
 def html_to_text(content: Column, spark: SparkSession | None = None) -> Column:
     """Plain text of an HTML column (binary or string)."""
     ship_package(spark or SparkSession.active())
-    return _html_to_text_udf(content)
+    # Marked nondeterministic so that filters on the text do not parse each page a second time.
+    return _html_to_text_udf.asNondeterministic()(content)

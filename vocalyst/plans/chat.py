@@ -32,6 +32,9 @@ QA_SYSTEM_PROMPT = (
 # Offline answer when no report line shares a word with the question.
 NO_REPORT_MATCH = "Dazu enthält der Bericht keine Aussage."
 
+# Answer when the report a conversation is about is not stored.
+NO_REPORT = "Kein Report gefunden."
+
 # System instruction for follow-up questions about a stored report.
 REPORT_SYSTEM_PROMPT = (
     "Du beantwortest Rückfragen zu dem folgenden Analysebericht. Stütze dich nur auf den Bericht.\n\n"
@@ -146,6 +149,35 @@ def report_answers(turns: DataFrame, reports: DataFrame, backend: Backend = Offl
     )
 
 
+def quoted_answers(turns: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per user turn about a report, the report line that shares most distinct words with it, the first on ties.
+
+    Questions and lines meet at their common words, so lines without one are never compared.
+    """
+    def words(text: str) -> Column:
+        found = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
+        return F.explode(F.array_distinct(F.transform(found, F.lower))).alias("word")
+
+    asked = distinct_turns(turns.where((F.col("role") == "user") & F.col("report_id").isNotNull()))
+    lines = reports.select("report_id", F.posexplode(F.split("markdown", "\n")).alias("pos", "line"))
+    shared = (
+        asked.select("conv_id", "turn", "report_id", words("text"))
+        .join(lines.select("report_id", "pos", words("line")), ["report_id", "word"])
+        .groupBy("conv_id", "turn", "report_id", "pos").agg(F.count(F.lit(1)).alias("n_shared"))
+        .groupBy("conv_id", "turn", "report_id").agg(F.max(F.struct("n_shared", (-F.col("pos")).alias("up"))).alias("best"))
+        .select("conv_id", "turn", "report_id", "best.n_shared", (-F.col("best.up")).alias("pos"))
+        .join(lines, ["report_id", "pos"]).select("conv_id", "turn", "n_shared", "line")
+    )
+    known = reports.select("report_id", F.lit(True).alias("known"))
+    return (
+        asked.select("conv_id", "turn", "report_id").join(known, "report_id", "left")
+        .join(shared, ["conv_id", "turn"], "left")
+        .select("conv_id", "turn", "report_id",
+                F.when(F.col("known").isNull(), F.lit(NO_REPORT)).otherwise(F.col("line")).alias("answer"),
+                F.coalesce("n_shared", F.lit(0)).alias("n_shared"))
+    )
+
+
 # --- jobs over a folder of input tables ------------------------------------------------
 
 
@@ -172,6 +204,11 @@ def report_chat_answers(spark: SparkSession, tables_dir: str, backend: Backend =
     return report_answers(read_table(spark, tables_dir, "chat_turns"), read_table(spark, tables_dir, "reports"), backend)
 
 
+def report_chat_answers_offline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers to questions about a stored report without a language model, quoted from the report."""
+    return quoted_answers(read_table(spark, tables_dir, "chat_turns"), read_table(spark, tables_dir, "reports"))
+
+
 def answers_from_tables(tables: list[DataFrame], questions: DataFrame, turns: DataFrame | None = None,
                         backend: Backend = OfflineBackend(), embed=None) -> DataFrame:
     """Uploaded tables and plain-text questions to grounded answers.

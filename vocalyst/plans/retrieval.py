@@ -33,6 +33,8 @@ from vocalyst.session import ship_package, work_dir
 from vocalyst.sources.tables import read_table
 
 CONTEXT_HEADER = "VERFÜGBARER KONTEXT (Auszüge aus den Daten):"
+# Headers of exported feedback files and the columns they hold.
+UPLOAD_HEADERS = {"Kunde": "customer", "Ordner / Modul": "module", "Original-Wortlaut (Freitext)": "text"}
 EMBEDDING_DIM = 64
 # Document count up to which near-duplicate grouping compares all block pairs.
 ALL_PAIRS_LIMIT = 1_000_000
@@ -51,6 +53,7 @@ def stack_by_name(*tables: DataFrame) -> DataFrame:
     """
     stacked = None
     for i, t in enumerate(tables):
+        t = t.withColumnsRenamed({h: c for h, c in UPLOAD_HEADERS.items() if h in t.columns and c not in t.columns})
         if "row_no" not in t.columns:
             t = t.withColumn("row_no", F.monotonically_increasing_id())
         t = t.select(*[F.col(c).cast("string").alias(c) for c in t.columns if c != "row_no"],
@@ -287,6 +290,11 @@ def similar_feedback_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicate_groups(_vectors(spark, tables_dir))
 
 
+def similar_feedback_groups_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate feedback groups from the nearest clusters only: links can be missed, never invented."""
+    return near_duplicate_groups(_vectors(spark, tables_dir), probes=16)
+
+
 def topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """k-means topics of the feedback vectors."""
     return topics(_vectors(spark, tables_dir))

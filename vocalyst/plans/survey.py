@@ -28,8 +28,9 @@ from vocalyst.functions.text import (
     ustrip,
 )
 from vocalyst.operators.inference import Backend, OfflineBackend, call_model, store_replies
+from vocalyst.session import work_dir
 from vocalyst.sources.csv import write_csv
-from vocalyst.sources.publish import clean_headers
+from vocalyst.sources.publish import publish_path
 from vocalyst.sources.tables import read_table
 
 # Field positions (0-based) and source labels of the two export forms.
@@ -400,8 +401,10 @@ def survey_classify_live(spark: SparkSession, tables_dir: str, backend: Backend
 
 
 def backlog_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The survey backlog under warehouse-safe column names."""
-    return clean_headers(publishable(survey_backlog(spark, tables_dir)))
+    """Publish the survey backlog under warehouse-safe column names and return the published table."""
+    table = work_dir(spark, "published-backlog")
+    publish_path(publishable(survey_backlog(spark, tables_dir)), table)
+    return spark.read.parquet(table)
 
 
 def weekly_feedback_volume(spark: SparkSession, tables_dir: str) -> DataFrame:

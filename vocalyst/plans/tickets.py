@@ -105,24 +105,24 @@ def extracts_from(files: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def inventory(files: DataFrame, replies: DataFrame) -> DataFrame:
-    """Per module: files, files read, files with bad bytes, model inputs and extracts."""
-    path = F.col("path")
-    base = files.select(
-        "path", module_of(path).alias("module"), is_html_name(path).alias("read"),
-        (~F.is_valid_utf8(F.col("content").cast("string"))).alias("bad"),
-    )
-    inputs = ticket_inputs(page_texts(files))
-    extracts = attach_extracts(inputs, replies)
-    flags = (
-        base.join(inputs.select("path", F.lit(True).alias("to_model")), "path", "left")
-        .join(extracts.select("path", F.lit(True).alias("extracted")), "path", "left")
+    """Per module: files, files read, files with bad bytes, model inputs and extracts; each page is parsed once."""
+    path, content = F.col("path"), F.col("content")
+    read = is_html_name(path)
+    pages = spread(files.select("path", "content")).select(
+        "path", module_of(path).alias("module"), read.alias("read"),
+        (read & ~F.is_valid_utf8(content.cast("string"))).alias("bad"),
+        html_to_text(F.when(read, content)).alias("text"),
     )
-    return flags.groupBy("module").agg(
+    to_model = F.coalesce(F.char_length(scrub_pii("text")) >= MIN_TICKET_CHARS, F.lit(False))
+    flags = pages.select("path", "module", "read", "bad", to_model.alias("to_model"))
+    latest = latest_reply_per_key(replies, TICKET_TASK).select(
+        F.col("request_key").alias("path"), (ustrip("reply") != F.lit(IRRELEVANT)).alias("problem"))
+    return flags.join(latest, "path", "left").groupBy("module").agg(
         F.count(F.lit(1)).alias("n_files"),
-        F.count(F.when(F.col("read"), 1)).alias("n_read"),
-        F.count(F.when(F.col("read") & F.col("bad"), 1)).alias("n_bad_bytes"),
-        F.count("to_model").alias("n_model_input"),
-        F.count("extracted").alias("n_extracts"),
+        F.count_if("read").alias("n_read"),
+        F.count_if("bad").alias("n_bad_bytes"),
+        F.count_if("to_model").alias("n_model_input"),
+        F.count_if(F.col("to_model") & F.col("problem")).alias("n_extracts"),
     )
 
 
