@@ -6,8 +6,9 @@ cut may fall inside a word, where the tokens of two chunks differ from those of
 text. Each join is therefore encoded again over a few words on both sides, and further out
 until the new tokens agree exactly with the chunks' own at both ends.
 
-Documents with a line in common are sent to the same task first. A task keeps the chunks
-it has seen up to a fixed amount of text; forgetting them costs time, never a token.
+Documents with a line in common are sent to the same task first. A worker process keeps the
+tokenizer and the chunks it has seen from task to task, up to a fixed amount of text;
+forgetting them costs time, never a token.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +65,7 @@ class ChunkEncoder:
     For tokenizers that drop white space and never join words across it.
     """
 
-    def __init__(self, tokenizer, separator: str = "<|endoftext|>", memory: int = 256_000_000):
+    def __init__(self, tokenizer, separator: str = "<|endoftext|>", memory: int = 128_000_000):
         self.tokenizer, self.separator, self.memory = tokenizer, separator, memory
         self.separator_id = tokenizer.token_to_id(separator)
         self.chunks: dict[str, np.ndarray] = {}
@@ -134,6 +136,17 @@ class ChunkEncoder:
         return next((b[1] for b in borders if b[1] > at), end)
 
 
+@lru_cache(maxsize=1)
+def process_encoder(tokenizer_file: str) -> ChunkEncoder:
+    """The encoder of this worker process; loading a tokenizer takes longer than many a small task."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return ChunkEncoder(tokenizer)
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """Per row: ``id_col``, ``ids`` (array of int) and ``decoded``, the text the ids decode to.
@@ -147,12 +160,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
     id_type = rows.schema["id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        coder = ChunkEncoder(tokenizer)
+        coder = process_encoder(tokenizer_file)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
@@ -161,7 +169,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
                 yield pa.RecordBatch.from_arrays([
                     part.column("id"),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32))),
-                    pa.array([tokenizer.decode(x.tolist(), skip_special_tokens=False) for x in ids], pa.string()),
+                    pa.array([coder.tokenizer.decode(x.tolist(), skip_special_tokens=False) for x in ids], pa.string()),
                 ], ["id", "ids", "decoded"])
 
     return map_batches(routed, encode, f"id {id_type}, ids array<int>, decoded string").withColumnRenamed("id", id_col)
