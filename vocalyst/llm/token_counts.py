@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -24,8 +25,9 @@ MARK = "▁"  # pieces write the space before a word as this character
 UNKNOWN = -1e4
 
 
+@lru_cache(maxsize=1)
 def piece_scores(model_file: str) -> dict[str, float]:
-    """Scores of a sentencepiece vocabulary's text pieces, as log-probabilities would order them."""
+    """Scores of a sentencepiece vocabulary's text pieces, as log-probabilities would order them; read once a process."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
