@@ -75,6 +75,12 @@ def test_similar_groups_match_all_pairs(docs, texts):
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_short_texts_link_at_the_exact_threshold(spark):
+    rows = [(1, "a b c d e f g h"), (2, "a b c d e f g h i"), (3, "k l m n o p q"), (4, "k l m n o p q r")]
+    got = by_id(jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i].component_id for i in range(1, 5)] == [1, 1, 3, 4]  # 4 of 5 shingles shared, and 3 of 4
+
+
 def test_repeated_bytes_match_a_scan_of_all_strings(docs, texts):
     got, seen = by_id(substring_dedup.remove_repeats(docs)), set()
     for i, t in texts.items():

@@ -137,7 +137,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     equal = signed.where("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("first"))
     sets = stored(signed.select("id", "n", "digest").join(equal, "digest", "left").select(
         "id", "n", F.coalesce("first", "id").alias("first")), "sets")
-    distinct = sets.where("id = first and n > 5").select("id").distinct()
+    # The closest sets to one of n shingles have n + 1; where even those are too far off, only equal sets link.
+    distinct = sets.where(F.expr("id = first") & (F.col("n") * (100 - percent) >= percent)).select("id").distinct()
     index = map_batches(signed.select("id", "n", "signatures").where("id is not null"), unroll,
                         "id long, n long, token long").join(distinct, "id", "left_semi")
     index = stored(index, "index")
