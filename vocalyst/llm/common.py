@@ -21,7 +21,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     Cuts the lineage: later steps, and tasks rerun after a lost executor, read the files.
     """
     path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -184,13 +184,12 @@ def _verified(rows: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
             yield pa.RecordBatch.from_arrays([batch.column("a"), b], ["a", "b"]).filter(pa.array(links, pa.bool_()))
 
     texts = rows.where("id is not null").select(F.col("id").cast("long").alias("id"), "text")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(rows_with(texts, needed).join(needed, "id", "left_semi").dropDuplicates(["id"]), "pair-texts")
-    both = (
-        pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    )
-    return stored(map_batches(both.select("a", "b", "text_a", "text_b"), compare, "a long, b long"), "links")
+    # Few texts stand on the left, each for many pairs; those on the right go straight to their pairs.
+    left = stored(rows_with(texts, pairs.select(F.col("a").alias("id"))).dropDuplicates(["id"]), "pair-texts")
+    right = rows_with(texts, pairs.select(F.col("b").alias("id")))
+    both = pairs.join(right.toDF("b", "text_b"), "b").join(left.toDF("a", "text_a"), "a")
+    # A repeated row of an id on the right repeats its links.
+    return stored(map_batches(both.select("a", "b", "text_a", "text_b"), compare, "a long, b long").distinct(), "links")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
