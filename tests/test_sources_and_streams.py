@@ -41,6 +41,17 @@ def test_lenient_read_pads_short_rows_and_skips_long_ones(spark, scratch_dir):
         read_csv_strict(spark, str(f)).collect()
 
 
+@pytest.mark.parametrize("line", ["3;4;", "3;4;;5", "3;4;;;", '"3;x";4;;'])
+def test_empty_extra_fields_count_as_too_many(spark, scratch_dir, line):
+    f = scratch_dir / "long.csv"
+    f.write_text(f'a;b\n1;"x;y;""z"""\n2\n{line}\n', encoding="utf-8")
+    rows = read_csv_lenient(spark, str(f))
+    assert sorted(tuple(r) for r in rows.collect()) == [("1", 'x;y;"z"'), ("2", None)]
+    assert rows.count() == 2
+    with pytest.raises(Exception, match="more fields"):
+        read_csv_strict(spark, str(f)).collect()
+
+
 def test_publish_cleans_headers_and_refuses_empty(spark, scratch_dir):
     assert clean_header("Original-Wortlaut (Freitext)") == "Original-Wortlaut_Freitext".replace("-", "_")
     assert clean_header("Ordner / Modul") == "Ordner___Modul"
