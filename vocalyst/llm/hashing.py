@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,12 +128,8 @@ class BucketCounter:
 KEYS = BucketCounter(blocks=2048)
 
 
-def rows_with(rows: DataFrame, keys: DataFrame, id_col: str = "id") -> DataFrame:
-    """The rows whose integer id is among ``keys``, and a few others: a cheap filter before a join.
-
-    The keys go to the tasks as a table of bits of fixed size, so ``rows`` is not shuffled whole.
-    """
-    bits = rows.sparkSession.sparkContext.broadcast(KEYS.present(keys))
+def rows_with(rows: DataFrame, bits: Broadcast, id_col: str = "id") -> DataFrame:
+    """The rows whose integer id is in ``bits`` (see :func:`sent_keys`), and a few others: a cheap filter before a join."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -140,3 +137,8 @@ def rows_with(rows: DataFrame, keys: DataFrame, id_col: str = "id") -> DataFrame
             yield b.filter(pa.array(KEYS.contains(bits.value, mixed(ids.view(np.uint64)))))
 
     return map_batches(rows, keep, rows.schema)
+
+
+def sent_keys(keys: DataFrame) -> Broadcast:
+    """The keys as a table of bits of fixed size on all tasks, so that the rows they select are not shuffled whole."""
+    return keys.sparkSession.sparkContext.broadcast(KEYS.present(keys))

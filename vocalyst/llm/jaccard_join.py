@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocalyst.llm.common import keep_rows, map_batches, stored, texts_of
-from vocalyst.llm.hashing import BASE, BucketCounter, RollingHash, mixed, rows_with
+from vocalyst.llm.hashing import BASE, BucketCounter, RollingHash, mixed, rows_with, sent_keys
 from vocalyst.operators.components import connected_components
 
 _SPACE = np.zeros(256, bool)
@@ -118,6 +118,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             ], ["id", "n", "digest", "signatures"])
 
     signed = stored(map_batches(rows, sign, "id long, n long, digest binary, signatures binary"), "signatures")
+    classes.destroy()  # what used it is stored; the session's driver would keep it otherwise
     # Most signatures occur once; a table of bits rules them out before anything is shuffled.
     repeated = docs.sparkSession.sparkContext.broadcast(PAIRS.repeated(
         signed.select(F.col("signatures").alias("text")), lambda: lambda data: np.frombuffer(data, np.uint64)))
@@ -142,6 +143,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     index = map_batches(signed.select("id", "n", "signatures").where("id is not null"), unroll,
                         "id long, n long, token long").join(distinct, "id", "left_semi")
     index = stored(index, "index")
+    repeated.destroy()
     hubs = index.groupBy("token").agg(
         F.min(F.struct("id", "n")).alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
     met = stored(index.join(hubs, "token").select("token", "id", "n", "hub"), "meetings")
@@ -185,11 +187,16 @@ def _verified(rows: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
 
     texts = rows.where("id is not null").select(F.col("id").cast("long").alias("id"), "text")
     # Few texts stand on the left, each for many pairs; those on the right go straight to their pairs.
-    left = stored(rows_with(texts, pairs.select(F.col("a").alias("id"))).dropDuplicates(["id"]), "pair-texts")
-    right = rows_with(texts, pairs.select(F.col("b").alias("id")))
+    wanted = sent_keys(pairs.select("a"))
+    left = stored(rows_with(texts, wanted).dropDuplicates(["id"]), "pair-texts")
+    wanted.destroy()
+    wanted = sent_keys(pairs.select("b"))
+    right = rows_with(texts, wanted)
     both = pairs.join(right.toDF("b", "text_b"), "b").join(left.toDF("a", "text_a"), "a")
     # A repeated row of an id on the right repeats its links.
-    return stored(map_batches(both.select("a", "b", "text_a", "text_b"), compare, "a long, b long").distinct(), "links")
+    links = stored(map_batches(both.select("a", "b", "text_a", "text_b"), compare, "a long, b long").distinct(), "links")
+    wanted.destroy()
+    return links
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
