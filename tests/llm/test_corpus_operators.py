@@ -114,6 +114,14 @@ def test_common_lines_reject_pages_without_text_of_their_own(spark):
     assert not got[200].depleted
 
 
+def test_limit_of_common_lines_grows_with_the_host(spark):
+    pages = [(i, f"shared by some\n{i:b}".replace("0", "o").replace("1", "l") if i < 30 else f"{i:b}".replace(
+        "0", "o").replace("1", "l"), "h") for i in range(4000)]
+    for n, left in ((100, False), (4000, True)):
+        docs = spark.createDataFrame(pages[:n], "doc_id long, text string, source string")
+        assert by_id(line_frequency.line_verdicts(docs))[29].clean_text.startswith("shared") == left
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
 def test_tokens_equal_the_tokenizer_s(docs, texts):
     from tokenizers import Tokenizer
