@@ -114,6 +114,25 @@ def test_common_lines_reject_pages_without_text_of_their_own(spark):
     assert not got[200].depleted
 
 
+def test_one_of_many_near_copies_stays(spark):
+    lines = [" ".join(f"{a}{b}{c}" for c in "uvwxyz") for a in "rgb" for b in "klmn"]
+    copies = []
+    for i in range(60):  # each with one line changed
+        own = f"only {''.join(chr(97 + int(c)) for c in str(i))} has this line instead of the other"
+        copies.append((i + 1, "\n".join([*lines[:i % 12], own, *lines[i % 12 + 1:]]), "h"))
+    copies.append((0, "\n".join(lines[:4]), "h"))  # too short to stay, so it must not keep the lines of the others
+    got = by_id(line_frequency.quality_report(spark.createDataFrame(copies, "doc_id long, text string, source string")))
+    assert [i for i, r in got.items() if r.kept] == [1]
+
+
+def test_long_menus_are_common_and_exact_copies_are_not(spark):
+    menu = "\n".join(f"menu entry {a}{b}" for a in "abcdef" for b in "vwxyz")
+    rows = [(i, f"{menu}\nown {chr(97 + i // 10)}{chr(97 + i % 10)}", "h") for i in range(200)]
+    rows += [(1000 + i, "a page of its own\nwith two lines", "h") for i in range(200)]
+    got = by_id(line_frequency.line_verdicts(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert {i for i, r in got.items() if not r.depleted} == {0, *range(1000, 1200)}
+
+
 def test_limit_of_common_lines_grows_with_the_host(spark):
     pages = [(i, f"shared by some\n{i:b}".replace("0", "o").replace("1", "l") if i < 30 else f"{i:b}".replace(
         "0", "o").replace("1", "l"), "h") for i in range(4000)]

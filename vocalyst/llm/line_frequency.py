@@ -8,9 +8,8 @@ that way had little text of its own and is rejected.
 One document keeps each common line: the one with the smallest id, if possible among
 those that pass the other rules. Of a large group of near copies one thus stays.
 
-Copies of one page would make all its lines look like boilerplate. A document is
-therefore counted by the rest of its text (the smallest hash among its other
-lines): copies count once, pages that share only a menu count one by one.
+Copies of one page would make all its lines look like boilerplate. Equal texts of a
+host are therefore found by a digest beforehand and count as one document.
 
 Everything is a DataFrame expression. The count is an aggregate with a map-side
 part, so a host with a third of all rows is combined before the shuffle.
@@ -90,13 +89,9 @@ def line_columns(docs: DataFrame, text_col: str, host_col: str) -> dict[str, Col
 
 def common_lines(rows: DataFrame, max_documents: int, max_share: float) -> DataFrame:
     """Hashes (``key``) of the lines that too many distinct documents of their host hold."""
-    # The two smallest line hashes of a text stand for "the rest of the document" of each of its lines.
-    low = F.slice(F.sort_array(F.array_distinct(F.array_compact("keys"))), 1, 2)
-    lines = rows.select("host", low.alias("low"), F.explode("keys").alias("key")).where("key is not null")
-    rest = F.when(F.get("low", F.lit(0)) != F.col("key"), F.get("low", F.lit(0))).otherwise(
-        F.coalesce(F.get("low", F.lit(1)), F.lit(0)))
-    counts = lines.select("host", "key", rest.alias("rest")).distinct().groupBy("host", "key").agg(
-        F.count(F.lit(1)).alias("documents"))
+    texts = rows.groupBy("host", "doc").agg(F.first("keys").alias("keys"))  # copies of a text count once
+    lines = texts.select("host", F.explode(F.array_distinct("keys")).alias("key")).where("key is not null")
+    counts = lines.groupBy("host", "key").agg(F.count(F.lit(1)).alias("documents"))
     hosts = rows.groupBy("host").agg(F.count_distinct("doc").alias("all_documents"))
     return (
         counts.where(F.col("documents") > max_documents).join(hosts, "host")
