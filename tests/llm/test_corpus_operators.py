@@ -178,6 +178,13 @@ def test_licence_phrases_and_contained_notices(docs):
     assert not any(d.kept for r in got.values() for d in r.detections if d.rule == "GPL title")
 
 
+def test_grants_that_do_not_name_a_licence_word(spark):
+    grants = ["Released under the terms of the GPLv3", "Distributed under the GPL v3", "available under GPLv3",
+              "published on the terms of the GPL 3.0"]
+    got = by_id(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(grants)), "doc_id long, text string")))
+    assert all("GPL-3.0" in {d.label for d in got[i].detections if d.kept} for i in range(len(grants)))
+
+
 def test_shared_prefixes_do_not_change_counts():
     scores = {"a": -3.0, "b": -3.0, "ab": -2.0, "abc": -9.0, "c": -3.0, "bc": -1.5}
     words = ["ab", "abc", "abca", "b", "bcab", "", "x", "abx"]

@@ -92,8 +92,11 @@ LICENCES = [
      "creativecommons.org/licenses/by"),
 ]
 
+#: The words that grant a licence, as in "released under the GPL".
+GRANTS = (b"licensed", b"released", b"distributed", b"available", b"published")
+
 #: Every rule's text holds one of these.
-ROOTS = (b"licen", b"spdx", b"://", b"www.")
+ROOTS = (b"licen", b"spdx", b"://", b"www.", *GRANTS[1:])
 
 
 @dataclass(frozen=True)
@@ -124,7 +127,7 @@ def rules() -> list[Rule]:
     """All rules, from the highest priority down."""
     out = [Rule(p, label, (p.split()[0].encode(),), EDGE + _words(p) + END, 0, 0.5, True)
            for p, label in PHRASES.items()]
-    grant = rb"(?:licensed|released|distributed|available|published)" + GAP + rb"(?:under|on|by)" + GAP
+    grant = b"(?:" + b"|".join(GRANTS) + b")" + GAP + rb"(?:under|on|by)" + GAP
     terms = rb"(?:the" + GAP + rb")?(?:terms" + GAP + rb"(?:and" + GAP + rb"conditions" + GAP + rb")?of" + GAP + rb")?(?:the" + GAP + rb")?"
     for name, keyword, title, address in LICENCES:
         keys, words = tuple(k.encode() for k in keyword.split("|")), _words(title)
