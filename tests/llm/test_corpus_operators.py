@@ -185,6 +185,18 @@ def test_grants_that_do_not_name_a_licence_word(spark):
     assert all("GPL-3.0" in {d.label for d in got[i].detections if d.kept} for i in range(len(grants)))
 
 
+def test_every_form_of_a_notice_holds_a_keyword():
+    for name, keywords, title, address in license_scan.LICENCES:
+        for form in [name.lower(), address, *("\n * ".join(t.split()) for t in title.split("|"))]:
+            assert any(k in form for k in keywords.split("|")), (name, form)
+
+
+def test_notices_wrapped_over_lines(spark):
+    notices = {"GPL-3.0": "GNU General\n * Public License version 3", "SSPL-1.0": "Server-Side Public License"}
+    got = by_id(license_scan.scan_licenses(spark.createDataFrame(list(notices.items()), "doc_id string, text string")))
+    assert all(label in {d.label for d in r.detections if d.kept} for label, r in got.items())
+
+
 def test_shared_prefixes_do_not_change_counts():
     scores = {"a": -3.0, "b": -3.0, "ab": -2.0, "abc": -9.0, "c": -3.0, "bc": -1.5}
     words = ["ab", "abc", "abca", "b", "bcab", "", "x", "abx"]

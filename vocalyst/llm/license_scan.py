@@ -29,14 +29,15 @@ EDGE, END = rb"(?<![0-9a-z\x80-\xff])", rb"(?![0-9a-z\x80-\xff])"
 #: Phrases that are reported at every place, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Identifier, keyword, title as words ("|" separates variants), web address.
+#: Identifier, keywords, title as words ("|" separates variants), web address. Each way to name the licence holds
+#: a keyword; keywords are single words, since line breaks and comment marks can stand between words.
 LICENCES = [
-    ("MIT", "mit", "mit|mit expat|expat|mit x11", "opensource.org/licenses/mit"),
+    ("MIT", "mit|expat", "mit|mit expat|expat|mit x11", "opensource.org/licenses/mit"),
     ("Apache-2.0", "apache", "apache 2 0|apache version 2 0|apache software 2 0", "apache.org/licenses/license-2.0"),
     ("Apache-1.1", "apache", "apache 1 1|apache software 1 1", "apache.org/licenses/license-1.1"),
-    ("GPL-2.0", "gpl|general public", "gpl v2|gplv2|gpl 2 0|gnu general public license version 2",
+    ("GPL-2.0", "gpl|general", "gpl v2|gplv2|gpl 2 0|gnu general public license version 2",
      "gnu.org/licenses/old-licenses/gpl-2.0"),
-    ("GPL-3.0", "gpl|general public", "gpl v3|gplv3|gpl 3 0|gnu general public license version 3",
+    ("GPL-3.0", "gpl|general", "gpl v3|gplv3|gpl 3 0|gnu general public license version 3",
      "gnu.org/licenses/gpl-3.0"),
     ("LGPL-2.1", "lgpl|lesser", "lgpl 2 1|lgplv2 1|gnu lesser general public license version 2 1",
      "gnu.org/licenses/old-licenses/lgpl-2.1"),
@@ -44,8 +45,8 @@ LICENCES = [
      "gnu.org/licenses/lgpl-3.0"),
     ("LGPL", "lgpl|lesser", "lgpl|gnu lesser general public|lesser general public", "gnu.org/licenses/lgpl"),
     ("AGPL-3.0", "agpl|affero", "agpl|agpl v3|agplv3|gnu affero general public", "gnu.org/licenses/agpl"),
-    ("GPL", "gpl|general public", "gpl|gnu gpl|gnu general public", "gnu.org/licenses/gpl"),
-    ("GFDL", "documentation", "gfdl|gnu free documentation", "gnu.org/licenses/fdl"),
+    ("GPL", "gpl|general", "gpl|gnu gpl|gnu general public", "gnu.org/licenses/gpl"),
+    ("GFDL", "fdl|documentation", "gfdl|gnu free documentation", "gnu.org/licenses/fdl"),
     ("BSD-2-Clause", "bsd", "bsd 2 clause|simplified bsd|freebsd", "opensource.org/licenses/bsd-2-clause"),
     ("BSD-3-Clause", "bsd", "bsd 3 clause|new bsd|revised bsd|modified bsd", "opensource.org/licenses/bsd-3-clause"),
     ("BSD-4-Clause", "bsd", "bsd 4 clause|original bsd", "spdx.org/licenses/bsd-4-clause"),
@@ -58,14 +59,14 @@ LICENCES = [
     ("MPL", "mpl|mozilla", "mpl|mozilla public", "mozilla.org/mpl"),
     ("EPL-2.0", "epl|eclipse", "epl 2 0|eclipse public license 2 0", "eclipse.org/legal/epl-2.0"),
     ("EPL-1.0", "epl|eclipse", "epl 1 0|eclipse public license 1 0", "eclipse.org/legal/epl-v10"),
-    ("CDDL-1.0", "cddl|common development", "cddl|common development and distribution", "opensource.org/licenses/cddl"),
-    ("CPL-1.0", "cpl|common public", "cpl|common public", "opensource.org/licenses/cpl"),
-    ("EUPL-1.2", "eupl|european union", "eupl|european union public", "joinup.ec.europa.eu/collection/eupl"),
+    ("CDDL-1.0", "cddl|development", "cddl|common development and distribution", "opensource.org/licenses/cddl"),
+    ("CPL-1.0", "cpl|common", "cpl|common public", "opensource.org/licenses/cpl"),
+    ("EUPL-1.2", "eupl|european", "eupl|european union public", "joinup.ec.europa.eu/collection/eupl"),
     ("ISC", "isc", "isc", "opensource.org/licenses/isc"),
     ("Zlib", "zlib", "zlib|zlib libpng", "opensource.org/licenses/zlib"),
-    ("BSL-1.0", "boost", "boost software|boost", "boost.org/license"),
-    ("BUSL-1.1", "business source", "business source", "mariadb.com/bsl"),
-    ("SSPL-1.0", "sspl|server side", "sspl|server side public", "mongodb.com/licensing/server-side"),
+    ("BSL-1.0", "bsl|boost", "boost software|boost", "boost.org/license"),
+    ("BUSL-1.1", "busl|bsl|business", "business source", "mariadb.com/bsl"),
+    ("SSPL-1.0", "sspl|server", "sspl|server side public", "mongodb.com/licensing/server-side"),
     ("Elastic-2.0", "elastic", "elastic", "elastic.co/licensing"),
     ("Artistic-2.0", "artistic", "artistic|artistic 2 0", "opensource.org/licenses/artistic"),
     ("Python-2.0", "python|psf", "python software foundation|psf", "docs.python.org/3/license"),
@@ -73,13 +74,13 @@ LICENCES = [
     ("Ruby", "ruby", "ruby", "ruby-lang.org/en/about/license"),
     ("OpenSSL", "openssl", "openssl", "openssl.org/source/license"),
     ("Unlicense", "unlicense", "unlicense", "unlicense.org"),
-    ("WTFPL", "wtfpl|what the fuck", "wtfpl|do what the fuck you want to public", "wtfpl.net"),
-    ("OFL-1.1", "ofl|open font", "ofl|sil open font", "scripts.sil.org/ofl"),
-    ("MS-PL", "ms-pl|microsoft public", "ms pl|microsoft public", "opensource.org/licenses/ms-pl"),
+    ("WTFPL", "wtfpl|fuck", "wtfpl|do what the fuck you want to public", "wtfpl.net"),
+    ("OFL-1.1", "ofl|font", "ofl|sil open font", "scripts.sil.org/ofl"),
+    ("MS-PL", "ms|microsoft", "ms pl|microsoft public", "opensource.org/licenses/ms-pl"),
     ("NCSA", "ncsa", "ncsa|university of illinois ncsa open source", "opensource.org/licenses/ncsa"),
     ("PostgreSQL", "postgresql", "postgresql", "postgresql.org/about/licence"),
-    ("ODbL-1.0", "odbl|open database", "odbl|open database", "opendatacommons.org/licenses/odbl"),
-    ("CC0-1.0", "cc0|publicdomain/zero", "cc0|creative commons zero", "creativecommons.org/publicdomain/zero"),
+    ("ODbL-1.0", "odbl|database", "odbl|open database", "opendatacommons.org/licenses/odbl"),
+    ("CC0-1.0", "cc0|creative", "cc0|creative commons zero", "creativecommons.org/publicdomain/zero"),
     ("CC-BY-4.0", "creative|creativecommons|cc", "cc by 4 0|creative commons attribution 4 0",
      "creativecommons.org/licenses/by/4.0"),
     ("CC-BY-SA-4.0", "creative|creativecommons|cc", "cc by sa|creative commons attribution share alike|"
