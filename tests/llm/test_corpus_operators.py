@@ -81,6 +81,15 @@ def test_short_texts_link_at_the_exact_threshold(spark):
     assert [got[i].component_id for i in range(1, 5)] == [1, 1, 3, 4]  # 4 of 5 shingles shared, and 3 of 4
 
 
+def test_null_and_repeated_ids_merge_only_like_texts(spark):
+    a, b, c, d = (" ".join(f"{x}{y}" for y in "abcdefghijklmnopqrstuvwxyz") for x in "stuv")
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (3, d), (9, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for keep in (exact_dedup.keep_one_copy, jaccard_join.keep_one_of_each_group):
+        assert {tuple(r) for r in keep(docs).collect()} == {(9, a), (None, b), (7, c), (3, d)}
+        assert keep(docs).count() == 4
+
+
 def test_repeated_bytes_match_a_scan_of_all_strings(docs, texts):
     got, seen = by_id(substring_dedup.remove_repeats(docs)), set()
     for i, t in texts.items():

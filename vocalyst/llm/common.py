@@ -31,6 +31,11 @@ def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **
                        *[c.alias(n) for n, c in more.items()])
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a unique number per row, ``_row``: ids can be null or repeated, and rows must stay apart."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with this package importable on the executors."""

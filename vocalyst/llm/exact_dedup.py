@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vocalyst.llm.common import keep_rows, stored, texts_of
+from vocalyst.llm.common import keep_rows, numbered, stored, texts_of
 
 
 def without_space(text: Column) -> Column:
@@ -74,5 +74,8 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_copy(docs: DataFrame) -> DataFrame:
-    """One document of each group of equal texts, with all its columns; repeated rows of it become one."""
-    return keep_rows(docs, duplicate_groups(docs).where("kept").select("doc_id")).dropDuplicates(["doc_id"])
+    """One row of each group of equal texts, with all its columns; null and repeated ids merge nothing else."""
+    rows = numbered(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    kept = duplicate_groups(rows.select(key.alias("key"), "text"), "key").where("kept").select("key._row")
+    return keep_rows(rows, kept, "_row").drop("_row")

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vocalyst.llm.common import keep_rows, map_batches, stored, texts_of
+from vocalyst.llm.common import keep_rows, map_batches, numbered, stored, texts_of
 from vocalyst.llm.hashing import BASE, BucketCounter, RollingHash, mixed, rows_with, sent_keys
 from vocalyst.operators.components import connected_components
 
@@ -205,7 +205,12 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group (five words, 80 %), with all its columns."""
-    groups = similar_groups(docs)
-    return keep_rows(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")) \
-        .dropDuplicates(["doc_id"])
+    """The row with the smallest id of each near-duplicate group (five words, 80 %), with all its columns.
+
+    Rows with null or repeated ids are compared like all others.
+    """
+    rows = numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    first = similar_groups(rows, "_row").join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(
+        F.min(order).alias("first"))
+    return keep_rows(rows, first.select("first._row"), "_row").drop("_row")
