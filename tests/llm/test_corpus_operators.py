@@ -102,6 +102,16 @@ def test_repeated_bytes_match_a_scan_of_all_strings(docs, texts):
         assert bytes(got[i].kept) == np.frombuffer(data, np.uint8)[~gone].tobytes(), i
 
 
+def test_repeated_rows_of_an_id_keep_the_first_passage(spark):
+    rng = random.Random(5)
+    a, b, c, d, passage, other = ("".join(rng.choices("abcdefgh", k=130)) for _ in range(6))
+    texts = [(1, a + passage + b), (2, c + passage + d), (1, other), (None, "x"), (None, "y")]
+    rows = spark.createDataFrame([texts[0], *texts], "doc_id long, text string")
+    got = sorted(((r.doc_id or 0, r.text) for r in substring_dedup.without_repeats(rows).collect()))
+    second = texts[1][1].replace(passage, "")
+    assert got == sorted([texts[0], texts[0], (2, second), (1, other), (0, "x"), (0, "y")])
+
+
 def test_statistics_of_lines_and_windows(docs, texts):
     got = by_id(line_frequency.quality_report(docs))
     for i, t in texts.items():
