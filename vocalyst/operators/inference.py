@@ -78,7 +78,10 @@ def _call_partitions(factory: Callable[[], ModelFn], batch_size: int, keep: list
                     chunk = prompts[start:start + batch_size]
                     try:
                         replies[start:start + batch_size] = _replies(model, chunk)
-                    except Exception:  # find out which prompt it was: the others still get their reply
+                    except Exception as exc:  # find out which prompt it was: the others still get their reply
+                        if len(chunk) == 1:
+                            errors[start] = f"{type(exc).__name__}: {exc}"
+                            continue
                         for i, prompt in enumerate(chunk, start):
                             try:
                                 replies[i] = _replies(model, [prompt])[0]

@@ -50,45 +50,65 @@ def _column_index(letters: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    """The text of a string node: its own and that of its formatted runs, without phonetic hints."""
+    parts = [node.find("m:t", _NS), *node.findall("m:r/m:t", _NS)]
+    return "".join(t.text or "" for t in parts if t is not None)
 
 
-def first_sheet_rows(data: bytes) -> list[tuple[int, list[str | None]]]:
-    """(sheet row number, cell texts by column) of the first sheet of one workbook."""
+def _elements(archive: zipfile.ZipFile, name: str, tag: str) -> Iterator[ET.Element]:
+    """The elements named ``tag`` of one part of a workbook, each released before the next is read."""
+    with archive.open(name) as part:
+        events = ET.iterparse(part, events=("start", "end"))
+        _, root = next(events)
+        for event, element in events:
+            if event == "end" and element.tag == f"{{{_NS['m']}}}{tag}":
+                yield element
+                element.clear()
+                root.clear()
+
+
+def stream_first_sheet(data: bytes) -> Iterator[tuple[int, dict[int, tuple[str | None, bool]]]]:
+    """Sheet row number and cells of each row of the first sheet, read one row at a time.
+
+    Cells are keyed by column, from 0: their text, and whether they hold a number.
+    """
     with zipfile.ZipFile(io.BytesIO(data)) as z:
-        names = set(z.namelist())
         shared: list[str] = []
-        if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", _NS)]
+        if "xl/sharedStrings.xml" in z.namelist():
+            shared = [_text(si) for si in _elements(z, "xl/sharedStrings.xml", "si")]
         book = ET.fromstring(z.read("xl/workbook.xml"))
         first = book.find("m:sheets/m:sheet", _NS)
         rel_id = first.get(f"{{{_NS['r']}}}id")
         rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
         target = next(r.get("Target") for r in rels.findall("rel:Relationship", _NS) if r.get("Id") == rel_id)
         target = target.lstrip("/")
-        path = target if target.startswith("xl/") else f"xl/{target}"
-        sheet = ET.fromstring(z.read(path))
-    rows = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        cells: dict[int, str | None] = {}
-        for c in row.findall("m:c", _NS):
-            ref = _CELL_REF.match(c.get("r", ""))
-            col = _column_index(ref.group(1)) if ref else len(cells)
-            kind = c.get("t")
-            v = c.find("m:v", _NS)
-            if kind == "inlineStr":
-                value = _text(c)
-            elif kind == "s":
-                value = shared[int(v.text)] if v is not None else None
-            elif kind == "b":
-                value = None if v is None else ("True" if v.text == "1" else "False")
-            else:
-                value = None if v is None else v.text
-            cells[col] = value
-        width = max(cells) + 1 if cells else 0
-        rows.append((int(row.get("r")), [cells.get(i) for i in range(width)]))
-    return rows
+        number = 0
+        for row in _elements(z, target if target.startswith("xl/") else f"xl/{target}", "row"):
+            number = int(row.get("r", number + 1))
+            cells: dict[int, tuple[str | None, bool]] = {}
+            column = -1
+            for c in row.findall("m:c", _NS):
+                ref = _CELL_REF.match(c.get("r", ""))
+                column = _column_index(ref.group(1)) if ref else column + 1
+                kind, v = c.get("t", "n"), c.find("m:v", _NS)
+                if kind == "inlineStr":
+                    value = _text(c.find("m:is", _NS)) if c.find("m:is", _NS) is not None else None
+                elif v is None:
+                    value = None
+                elif kind == "s":
+                    value = shared[int(v.text)]
+                elif kind == "b":
+                    value = "True" if v.text == "1" else "False"
+                else:
+                    value = v.text
+                cells[column] = value, kind == "n"
+            yield number, cells
+
+
+def first_sheet_rows(data: bytes) -> list[tuple[int, list[str | None]]]:
+    """(sheet row number, cell texts by column) of the first sheet of one workbook."""
+    return [(number, [cells.get(i, (None, False))[0] for i in range(max(cells, default=-1) + 1)])
+            for number, cells in stream_first_sheet(data)]
 
 
 def _read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
