@@ -23,6 +23,12 @@ VISIBLE_ROLES = ("user", "assistant")
 # Reply given instead of a model call when no document is relevant enough.
 REFUSAL = "Dazu finde ich in den vorliegenden Daten keine ausreichend passende Stelle."
 
+# Stands below a question as long as no document has been indexed.
+NO_INDEX_NOTICE = "(HINWEIS: Index-Button wurde noch nicht geklickt)."
+
+# Offline answer as long as no document has been indexed.
+NO_INDEX_ANSWER = "Es ist noch kein Dokument durchsuchbar, daher kann ich nur allgemein antworten."
+
 # System instruction for answers from retrieved feedback.
 QA_SYSTEM_PROMPT = (
     "Du beantwortest Fragen zu Kundenfeedback ausschließlich anhand der mitgelieferten Fundstellen. "
@@ -71,20 +77,40 @@ def _words(c: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(c), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 2))
 
 
+def without_index(text: Column) -> Column:
+    """The prompt of a question that is asked before any document is indexed."""
+    return F.concat(text, F.lit("\n\n\n" + NO_INDEX_NOTICE + "\n"))
+
+
+def best_quote(row_id: Column, content: Column) -> Column:
+    """The offline answer: the best hit, quoted."""
+    return F.concat(F.lit("Laut Fundstelle 1 (Zeile "), row_id.cast("string"), F.lit("): "), content)
+
+
+def model_input(messages: Column, prompt: Column) -> Column:
+    """The whole input of an answer: instruction, conversation so far, question with its context."""
+    return F.concat(F.lit("system: " + QA_SYSTEM_PROMPT + "\n\n"), F.coalesce(render_messages(messages), F.lit("")),
+                    F.lit("\n\nuser: "), prompt)
+
+
 def qa_answers(questions: DataFrame, vectors: DataFrame, turns: DataFrame,
                backend: Backend = OfflineBackend()) -> DataFrame:
     """Grounded answers: retrieve, build the prompt with the conversation so far, answer or refuse.
 
-    Questions without hits are refused without a model call. The offline backend
-    answers by quoting the best hit.
+    Questions without hits are refused without a model call. As long as there are no documents at all,
+    the model answers with a notice instead. The offline backend answers by quoting the best hit.
     """
+    if vectors.isEmpty():
+        asked = questions.join(histories(turns), "conv_id", "left").withColumn("n_hits", F.lit(0).cast("bigint"))
+        return call_model(asked, model_input(F.col("messages"), without_index(F.col("text"))),
+                          ["query_id", "conv_id", "n_hits"], backend, F.lit(NO_INDEX_ANSWER)).select(
+            "query_id", "conv_id", "n_hits", F.lit(False).alias("refused"), F.col("reply").alias("answer"), "error")
     # At most 12 hits per question, read by three branches below: computed once.
     hits = materialize(search(questions.select("query_id", "embedding"), vectors.select("row_id", "embedding")))
     asked = prompts(questions, hits, vectors)
     history = histories(turns)
     top = hits.where(F.col("rank") == 1).join(vectors.select("row_id", "content"), "row_id").select(
-        "query_id", F.concat(F.lit("Laut Fundstelle 1 (Zeile "), F.col("row_id").cast("string"), F.lit("): "),
-                             F.col("content")).alias("quote")
+        "query_id", best_quote(F.col("row_id"), F.col("content")).alias("quote")
     )
     answerable = (
         questions.select("query_id", "conv_id")
@@ -92,14 +118,9 @@ def qa_answers(questions: DataFrame, vectors: DataFrame, turns: DataFrame,
         .join(history, "conv_id", "left")
         .join(top, "query_id", "left")
     )
-    model_prompt = F.concat(
-        F.lit("system: " + QA_SYSTEM_PROMPT + "\n\n"),
-        F.coalesce(render_messages(F.col("messages")), F.lit("")),
-        F.lit("\n\nuser: "), F.col("prompt"),
-    )
     answered = call_model(
         answerable.select("query_id", "conv_id", "n_hits", "messages", "prompt", "quote"),
-        model_prompt, ["query_id", "conv_id", "n_hits"], backend, F.col("quote"),
+        model_input(F.col("messages"), F.col("prompt")), ["query_id", "conv_id", "n_hits"], backend, F.col("quote"),
     ).select("query_id", "conv_id", "n_hits", F.lit(False).alias("refused"), "reply", "error")
     refused = questions.join(hits.select("query_id").distinct(), "query_id", "left_anti").select(
         "query_id", "conv_id", F.lit(0).cast("bigint").alias("n_hits"), F.lit(True).alias("refused"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocalyst.operators.components import connected_components
@@ -100,6 +100,31 @@ def hashing_embedder(df: DataFrame, text_col: str, dim: int = EMBEDDING_DIM) ->
     return out.withColumn("embedding", vector_to_array("_vec", "float32")).drop("_tok", "_tf", "_vec")
 
 
+def shared_word_embedder(*texts: DataFrame, dim: int = 4 * EMBEDDING_DIM):
+    """An offline embedder for short questions over short texts: only words that all ``texts`` use count.
+
+    ``texts`` are tables of one text column. Words are cut to their first six letters, those below five letters
+    are left out. A text without a shared word gets a direction of its own, so it is close to no other text.
+    Returns ``embed(df, column)``.
+    """
+    def buckets(text: str) -> Column:
+        words = F.filter(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) >= 5)
+        return F.array_distinct(F.transform(words, lambda w: F.pmod(F.xxhash64(F.substring(w, 1, 6)), F.lit(dim)).cast("int")))
+
+    used = [{r[0] for r in t.select(F.explode(buckets(t.columns[0]))).distinct().collect()} for t in texts]  # dim values at most
+    shared = F.array(*[F.lit(b) for b in sorted(set.intersection(*used))]).cast("array<int>")
+
+    def embed(df: DataFrame, column: str) -> DataFrame:
+        own = F.array_intersect(buckets(column), shared)
+        places = F.sequence(F.lit(0), F.lit(dim - 1))
+        words = F.transform(places, lambda i: F.when(F.array_contains("_words", i), 1 / F.sqrt(F.size("_words"))).otherwise(0.0))
+        alone = F.transform(places, lambda i: (F.pmod(F.xxhash64(F.col(column), i), F.lit(2)) * 2 - 1) / F.sqrt(F.lit(dim)))
+        vector = F.when(F.size("_words") > 0, words).otherwise(alone).cast("array<float>")
+        return df.withColumn("_words", own).withColumn("embedding", vector).drop("_words")
+
+    return embed
+
+
 def callable_embedder(df: DataFrame, text_col: str, factory, keep: list[str]) -> DataFrame:
     """Embeddings from a user factory returning ``list[str] -> list[list[float]]``, once per partition."""
     import pandas as pd
@@ -137,9 +162,9 @@ def _docs(df: DataFrame) -> DataFrame:
     return df.select("row_id", "embedding")
 
 
-def prompts(questions: DataFrame, hits: DataFrame, docs: DataFrame) -> DataFrame:
-    """Per answerable question: its text, then its hits as numbered citations."""
-    cited = hits.join(docs.select("row_id", "content"), "row_id").select(
+def prompts(questions: DataFrame, hits: DataFrame, docs: DataFrame, keys: tuple[str, ...] = ("row_id",)) -> DataFrame:
+    """Per answerable question: its text, then its hits as numbered citations; ``keys`` identify a document."""
+    cited = hits.join(docs.select(*keys, "content"), list(keys)).select(
         "query_id", "rank",
         F.concat(
             F.lit("[Fundstelle "), F.col("rank").cast("string"), F.lit(" - Zeile "), F.col("row_id").cast("string"),

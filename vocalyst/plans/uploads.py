@@ -1,4 +1,4 @@
-"""CSV files that users upload in a chat session, as numbered searchable documents."""
+"""CSV files that users upload in a chat session: numbered searchable documents, and answers from them."""
 
 from __future__ import annotations
 
@@ -11,6 +11,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vocalyst.operators.inference import Backend, OfflineBackend, call_model
+from vocalyst.operators.similarity import search_within_groups
+from vocalyst.plans.chat import NO_INDEX_ANSWER, best_quote, distinct_turns, model_input, without_index
+from vocalyst.plans.retrieval import prompts, shared_word_embedder
 from vocalyst.plans.survey import BACKLOG_HEADERS
 from vocalyst.plans.tickets import EXTRACT_HEADERS
 from vocalyst.session import materialize, ship_package, spread
@@ -63,6 +67,49 @@ def uploaded_documents(uploads: DataFrame) -> DataFrame:
         F.concat(F.lit("Kunde/Modul: "), "customer", F.lit(" "), "module", F.lit(" | Feedback: "), text).alias("content"))
 
 
+def session_answers(questions: DataFrame, uploads: DataFrame, turns: DataFrame, backend: Backend = OfflineBackend(),
+                    embed=None) -> DataFrame:
+    """Answers to ``questions`` (``query_id, conv_id, text, asked_at``) from the files of their own session.
+
+    A question searches only what its session had uploaded when it was asked. ``status`` is ``answered``,
+    ``refused`` if nothing is relevant enough (no model is called, and there is neither prompt nor answer), or
+    ``no_index`` if there is nothing to search yet: the model then answers with a notice in the prompt. It is
+    given the turns of the session sent before the question. ``embed(df, column)`` adds ``embedding``; by default
+    it is made of the words that questions and documents share.
+    """
+    docs = materialize(uploaded_documents(uploads))
+    embed = embed or shared_word_embedder(questions.select("text"), docs.select("content"))
+    times = uploads.select("upload_id", F.unix_micros("uploaded_at").alias("at"))
+    hits, seen = search_within_groups(
+        embed(questions.select(F.col("conv_id").alias("group"), "query_id", F.unix_micros("asked_at").alias("at"), "text"), "text")
+        .select("group", "query_id", "at", "embedding"),
+        embed(docs.join(times, "upload_id").withColumnRenamed("conv_id", "group"), "content")
+        .select("group", "row_id", "at", "embedding"))
+    hits = hits.join(questions.select("query_id", "conv_id"), "query_id")
+    best = hits.where("rank = 1").join(docs, ["conv_id", "row_id"]).select(
+        "query_id", best_quote(F.col("row_id"), F.col("content")).alias("quote"))
+    counted = questions.select("query_id", "conv_id", "text", "asked_at").join(seen, "query_id", "left").join(
+        prompts(questions, hits, docs, ("conv_id", "row_id")), "query_id", "left").join(best, "query_id", "left")
+    status = F.when(F.col("n_documents").isNull(), "no_index").when(F.col("prompt").isNull(), "refused").otherwise("answered")
+    asked = materialize(counted.select(
+        "query_id", "conv_id", "asked_at", F.coalesce("n_documents", F.lit(0)).alias("n_documents"), status.alias("status"),
+        F.when(F.col("n_documents").isNull(), without_index(F.col("text"))).otherwise(F.col("prompt")).alias("prompt"),
+        F.coalesce("quote", F.lit(NO_INDEX_ANSWER)).alias("quote")))
+    told = distinct_turns(turns).groupBy("conv_id").agg(
+        F.array_sort(F.collect_list(F.struct("turn", "role", "text", "sent_at"))).alias("messages"))
+    earlier = F.expr("filter(messages, m -> m.sent_at <= asked_at)")
+    replies = call_model(asked.where("status != 'refused'").join(told, "conv_id", "left"),
+                         model_input(earlier, F.col("prompt")), ["query_id"], backend, F.col("quote"))
+    return asked.join(replies, "query_id", "left").select(
+        "query_id", "conv_id", "n_documents", "status", "prompt", F.col("reply").alias("answer"), "error")
+
+
 def uploaded_feedback_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines of all uploaded feedback files as searchable documents, per chat session."""
     return uploaded_documents(read_table(spark, tables_dir, "feedback_uploads"))
+
+
+def uploaded_feedback_qa(spark: SparkSession, tables_dir: str, backend: Backend = OfflineBackend()) -> DataFrame:
+    """Answers to the chat questions from the CSV files that their own session had uploaded by then."""
+    questions, uploads, turns = (read_table(spark, tables_dir, t) for t in ("chat_questions", "feedback_uploads", "chat_turns"))
+    return session_answers(questions, uploads, turns, backend).drop("error")
