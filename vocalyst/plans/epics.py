@@ -175,7 +175,8 @@ def _merge_notes(backend: CallableBackend, total: int):
         text = F.array_join(F.transform("c", lambda x: x["note"]), "\n")
         prompt = F.concat(F.lit(REDUCE_PROMPT.format(total=total)), text)
         out = call_model(grouped, prompt, ["node"], backend, F.lit(None))
-        return out.select("node", F.col("node").alias("child"), F.coalesce("reply", F.lit("")).alias("note"))
+        # A failed call is left out of the next level; if the last one fails there is no report.
+        return out.where("reply is not null").select("node", F.col("node").alias("child"), F.col("reply").alias("note"))
 
     return merge
 
@@ -195,7 +196,7 @@ def report_markdown(epics: DataFrame, n_tickets: int) -> DataFrame:
 
 def build_epic_report(extracts: DataFrame, backend: Backend = OfflineBackend(),
                       fan_in: int = REPORT_FAN_IN) -> tuple[DataFrame, int]:
-    """Markdown of the top-5 epic report and the number of reduce levels."""
+    """Markdown of the top-5 epic report (no row if the last model call failed) and the number of reduce levels."""
     counts = totals(extracts).first()
     n_tickets, n_batches = counts["n_tickets"], counts["n_batches"]
     if isinstance(backend, OfflineBackend):
