@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vocalyst.operators import vector_index
 from vocalyst.operators.components import connected_components
 from vocalyst.operators.ordinal import with_ordinal
 from vocalyst.operators.similarity import (
@@ -256,6 +257,19 @@ def embed_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_index(index, work_dir(spark, "feedback-index"))
 
 
+def feedback_index_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored search index after it is brought in line with the published feedback.
+
+    ``stored_row_id`` names the stored vector a document took over; it is null where the text was new.
+    """
+    stored, path = _vectors(spark, tables_dir), work_dir(spark, "feedback-index")
+    vector_index.create_index(stored, path)
+    vector_index.refresh_index(feedback_documents(spark, tables_dir), path, hashing_embedder)
+    origin = stored.groupBy("content").agg(F.min("row_id").alias("stored_row_id"))
+    return vector_index.indexed_documents(spark, path).join(origin, "content", "left").select(
+        "row_id", "content", "stored_row_id", "embedding")
+
+
 def similarity_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per chat question, up to 12 feedback documents with relevance at least 0.42."""
     return search(_questions(_chat_questions(spark, tables_dir)), _docs(_vectors(spark, tables_dir)))
