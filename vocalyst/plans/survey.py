@@ -30,6 +30,7 @@ from vocalyst.functions.text import (
 from vocalyst.operators.inference import Backend, OfflineBackend, call_model, store_replies
 from vocalyst.session import work_dir
 from vocalyst.sources.csv import write_csv
+from vocalyst.sources.large_csv import read_records
 from vocalyst.sources.publish import publish_path
 from vocalyst.sources.tables import read_table
 
@@ -334,6 +335,14 @@ def weekly_volume(inputs: DataFrame) -> DataFrame:
     )
 
 
+def load_export(spark: SparkSession, path: str) -> DataFrame:
+    """``source_file, line_no, fields`` from one large export file without header, whose first two values are the first two."""
+    fields = F.col("fields")
+    return read_records(spark, path).select(
+        fields[0].alias("source_file"), fields[1].cast("long").alias("line_no"),
+        F.slice(fields, F.lit(3), F.greatest(F.size(fields) - 2, F.lit(0))).alias("fields"))
+
+
 # --- jobs over a folder of input tables ------------------------------------------------
 
 
