@@ -28,7 +28,7 @@ from vocalyst.functions.text import (
     ustrip,
 )
 from vocalyst.operators.inference import Backend, OfflineBackend, call_model, store_replies
-from vocalyst.session import work_dir
+from vocalyst.session import materialize, output_dir
 from vocalyst.sources.csv import write_csv
 from vocalyst.sources.large_csv import read_records
 from vocalyst.sources.publish import publish_path
@@ -395,8 +395,10 @@ def model_call_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def survey_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Survey exports to the classified feedback backlog, from the stored model replies."""
-    return backlog_from(_rows(spark, tables_dir), _replies(spark, tables_dir))
+    """Survey exports to the classified feedback backlog, from the stored model replies; also written as a CSV file."""
+    backlog = materialize(backlog_from(_rows(spark, tables_dir), _replies(spark, tables_dir)))
+    write_backlog(backlog, output_dir(spark, "backlog", tables_dir))
+    return backlog
 
 
 def survey_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,10 +411,10 @@ def survey_classify_live(spark: SparkSession, tables_dir: str, backend: Backend
     return classify(model_input(parsed_lines(_rows(spark, tables_dir))), backend)
 
 
-def backlog_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the survey backlog under warehouse-safe column names and return the published table."""
-    table = work_dir(spark, "published-backlog")
-    publish_path(publishable(survey_backlog(spark, tables_dir)), table)
+def backlog_publish(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Replace the published table at ``table`` with the survey backlog, under warehouse-safe column names."""
+    table = table or output_dir(spark, "published-backlog", tables_dir)
+    publish_path(publishable(backlog_from(_rows(spark, tables_dir), _replies(spark, tables_dir))), table)
     return spark.read.parquet(table)
 
 

@@ -21,7 +21,7 @@ from vocalyst.functions.text import (
 )
 from vocalyst.operators.inference import Backend, OfflineBackend, call_model, store_replies
 from vocalyst.plans.survey import latest_reply_per_key
-from vocalyst.session import spread
+from vocalyst.session import materialize, output_dir, spread
 from vocalyst.sources.csv import write_csv
 from vocalyst.sources.tables import read_table
 
@@ -172,8 +172,10 @@ def ticket_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ticket_problem_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HTML tickets to problem statements per module, from the stored model replies."""
-    return extracts_from(_files(spark, tables_dir), read_table(spark, tables_dir, "model_replies"))
+    """HTML tickets to problem statements per module, from the stored model replies; also written as a CSV file."""
+    extracts = materialize(extracts_from(_files(spark, tables_dir), read_table(spark, tables_dir, "model_replies")))
+    write_extracts(extracts, output_dir(spark, "ticket-extracts", tables_dir))
+    return extracts
 
 
 def ticket_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:

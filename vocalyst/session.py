@@ -65,6 +65,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def output_dir(spark: SparkSession, purpose: str, tables_dir: str) -> str:
+    """The folder below the checkpoint root that holds an output of the jobs over ``tables_dir``.
+
+    Unlike :func:`work_dir` it is the same for every run in a session, so a run replaces, or adds to, what the one before left.
+    """
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid5(uuid.NAMESPACE_URL, tables_dir).hex[:12]}"
+
+
 def local_session(app: str = "vocalyst", cores: int | str = "*", partitions: int = 8) -> SparkSession:
     """A local session with the settings the jobs assume (UTC, AQE, no web UI)."""
     return (
