@@ -1,11 +1,11 @@
 """A text quality classifier: naive Bayes features under a linear support vector machine.
 
 Every text becomes the set of its hashed word shapes, words and word pairs. For each
-feature the log-ratio of its frequency in good and in bad texts is learned from all
-labelled rows (a Spark aggregate over a fixed number of buckets). The indicators are
+feature the log-ratio of its frequency in good and in bad texts is learned (a Spark
+aggregate over a fixed number of buckets). The indicators are
 scaled by these ratios, and a linear hinge-loss model is fitted to them by dual coordinate
-descent on a bounded sample. Its margins become probabilities by logistic scaling on
-labelled rows that the fit has not seen.
+descent. Its margins become probabilities by logistic scaling on labelled rows that the fit
+has not seen. All of this learns from a bounded sample of the labelled rows.
 """
 
 from __future__ import annotations
@@ -85,13 +85,24 @@ def fit_scale(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def train(labelled: DataFrame, max_rows: int = 12_000) -> dict:
-    """Fit on ``labelled`` (``id``, ``text``, ``label`` 0 or 1): ``ratios``, ``weights``, ``slope``, ``offset``.
+def sampled(labels: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` of ``labels`` (``id``, ``label``), about those with the smallest id hashes."""
+    hashed = labels.withColumn("id_hash", F.xxhash64("id"))
+    share = min(1.0, 1.1 * max_rows / max(labels.count(), 1))
+    # The hash limit comes first, so that only rows of about the sample's number are sorted anywhere.
+    near = hashed.where(F.shiftrightunsigned("id_hash", 11) < int(share * 2**53))
+    return near.orderBy("id_hash").limit(max_rows)
 
-    The ratios use every row. ``max_rows`` bounds the sample, the rows with the smallest id hashes,
-    that the support vector machine and its scale are fitted on. Without rows every score is one half.
+
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> dict:
+    """Fit on ``docs`` (``id``, ``text``) and their ``labels`` (``id``, ``label`` 0 or 1): ``ratios``, ``weights``, ``slope``, ``offset``.
+
+    ``max_rows`` bounds the labels that are learned from. Without any every score is one half. Repeated rows of
+    an id count each time; null ids have no label.
     """
-    spark = labelled.sparkSession
+    spark = docs.sparkSession
+    # The sample is small by its bound, so it is sent to the texts and not the other way round.
+    labelled = docs.join(F.broadcast(sampled(labels, max_rows)), "id")
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = Features()
@@ -101,7 +112,7 @@ def train(labelled: DataFrame, max_rows: int = 12_000) -> dict:
                 [b.column("id_hash"), b.column("label"), pa.array([s.tolist() for s in sets], pa.list_(pa.int32()))],
                 ["id_hash", "label", "buckets"])
 
-    rows = stored(map_batches(labelled.select(F.xxhash64("id").alias("id_hash"), F.col("label").cast("int"), "text"),
+    rows = stored(map_batches(labelled.select("id_hash", F.col("label").cast("int"), "text"),
                               featurize, "id_hash long, label int, buckets array<int>"), "quality-features")
     counts = rows.select("label", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(
         F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("bad"))
@@ -125,8 +136,7 @@ def train(labelled: DataFrame, max_rows: int = 12_000) -> dict:
             [pa.array([weights.astype("<f8").tobytes()]), pa.array([slope]), pa.array([offset])],
             ["weights", "slope", "offset"])
 
-    sample = rows.orderBy("id_hash").limit(max_rows).coalesce(1)
-    model = map_batches(sample, fit, "weights binary, slope double, offset double").first()
+    model = map_batches(rows.coalesce(1), fit, "weights binary, slope double, offset double").first()
     return {"ratios": ratios, "weights": np.frombuffer(model["weights"], "<f8"), "slope": model["slope"],
             "offset": model["offset"]}
 
@@ -162,7 +172,6 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, from a model that learned on the labelled rows outside the held-out quarter."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(F.col("quality").isNotNull() & ~held_out())
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
-    model = train(texts_of(known, label=F.col("quality")))
+    model = train(texts_of(docs), labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label")))
     return score(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
