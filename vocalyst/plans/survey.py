@@ -335,6 +335,17 @@ def weekly_volume(inputs: DataFrame) -> DataFrame:
     )
 
 
+def promoter_scores(rows: DataFrame, backlog: DataFrame) -> DataFrame:
+    """Net promoter score per backlog category; answers without a backlog row form the group with category null."""
+    answers = rows.where((F.col("form") == "B") & (F.col("line_no") >= 2)).select(
+        "source_file", "line_no", ustrip(F.get("fields", F.lit(2))).alias("typed")).dropDuplicates(["source_file", "line_no"])
+    scored = answers.where(F.col("typed").rlike(r"^(?:[0-9]|10)\z")).withColumn("score", F.col("typed").cast("int"))
+    found = scored.join(backlog.select("source_file", "line_no", "category"), ["source_file", "line_no"], "left")
+    counts = found.groupBy("category").agg(F.count(F.lit(1)).alias("n_answers"), F.count_if(F.col("score") >= 9).alias("n_promoters"),
+                                           F.count_if(F.col("score") <= 6).alias("n_detractors"))
+    return counts.withColumn("nps", 100.0 * (F.col("n_promoters") - F.col("n_detractors")) / F.col("n_answers"))
+
+
 def load_export(spark: SparkSession, path: str) -> DataFrame:
     """``source_file, line_no, fields`` from one large export file without header, whose first two values are the first two."""
     fields = F.col("fields")
@@ -401,6 +412,12 @@ def survey_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backlog
 
 
+def nps_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net promoter score of the recommendation survey per feedback category."""
+    rows = _rows(spark, tables_dir)
+    return promoter_scores(rows, backlog_from(rows, _replies(spark, tables_dir)))
+
+
 def survey_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per survey export, the lines surviving each stage up to the backlog."""
     return funnel(_rows(spark, tables_dir), _replies(spark, tables_dir))
