@@ -190,6 +190,15 @@ def test_packing_keeps_every_token_once(docs, texts):
     assert max(ends.values()) <= 2048
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
+def test_very_long_white_space_is_encoded():
+    from tokenizers import Tokenizer
+
+    text = "a" + " " * 1_000_000 + "b\n"
+    ids = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert packing.byte_bpe(TOKENIZERS)()(text).tolist() == [*ids, 1]
+
+
 def test_licence_phrases_and_contained_notices(docs):
     got = by_id(license_scan.scan_licenses(docs))
     found = {d.label: d for r in got.values() for d in r.detections if d.kept}

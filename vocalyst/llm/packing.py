@@ -18,6 +18,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ def byte_bpe(folder: str, end_id: int = 1, name: str = "byte_bpe_50k") -> Callab
     """A factory of encoders: text to token ids, followed by ``end_id``.
 
     ``folder`` holds the vocabulary as ranks (``<name>.tiktoken``); the text ``<|endoftext|>`` is a token of its own.
+    A text with hundreds of thousands of white-space characters in a row is too much for the splitter of the fast
+    encoder. The slower one, which reads ``<name>.json``, gives the same ids and takes over.
     """
 
     def open_encoder() -> Callable[[str], np.ndarray]:
@@ -47,7 +50,24 @@ def byte_bpe(folder: str, end_id: int = 1, name: str = "byte_bpe_50k") -> Callab
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         coder = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks,
                                   special_tokens={"<|endoftext|>": len(ranks)})
-        return lambda text: np.append(coder.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4")
+
+        @cache
+        def patient() -> Callable[[str], list[int]]:
+            from tokenizers import Tokenizer
+
+            tokenizer = Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+        def encode(text: str) -> np.ndarray:
+            try:
+                ids = coder.encode_to_numpy(text, allowed_special="all")
+            except ValueError:
+                ids = patient()(text)
+            return np.append(ids, end_id).astype("<u4")
+
+        return encode
 
     return open_encoder
 
