@@ -102,6 +102,26 @@ def test_repeated_bytes_match_a_scan_of_all_strings(docs, texts):
         assert bytes(got[i].kept) == np.frombuffer(data, np.uint8)[~gone].tobytes(), i
 
 
+def test_repeats_found_in_parts_are_the_same(spark, monkeypatch):
+    rng = random.Random(8)
+    passage, sizes, write = "".join(rng.choices("abcdefgh", k=1500)), {}, substring_dedup.stored
+    rows = [(i, "".join(rng.choices("abcdefgh", k=90)) + passage[i:] + "".join(rng.choices("abcdefgh", k=90))) for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def counted(df, purpose):
+        table = write(df, purpose)
+        sizes.setdefault(purpose, []).append(table.count())
+        return table
+
+    monkeypatch.setattr(substring_dedup, "stored", counted)
+    want = {i: r.kept for i, r in by_id(substring_dedup.remove_repeats(docs)).items()}
+    at_once, sizes = sizes, {}
+    got = {i: r.kept for i, r in by_id(substring_dedup.remove_repeats(docs, rows_at_once=200)).items()}
+    assert got == want
+    for step in ("firsts", "strings"):  # only a part is stored at a time
+        assert sum(sizes[step]) == sum(at_once[step]) and max(sizes[step]) < max(at_once[step]), (step, sizes, at_once)
+
+
 def test_repeated_rows_of_an_id_keep_the_first_passage(spark):
     rng = random.Random(5)
     a, b, c, d, passage, other = ("".join(rng.choices("abcdefgh", k=130)) for _ in range(6))
