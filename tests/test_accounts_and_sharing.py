@@ -58,6 +58,13 @@ def test_documents_hold_no_known_name(spark, data_root):
     assert got == want and sum(n for _, n in got.values()) > 0
 
 
+def test_texts_and_names_are_not_sent_whole_to_every_task(spark):
+    documents = spark.createDataFrame([(1, "Stadt Au fragt"), (2, "nichts")], "row_id long, content string")
+    shared = sharing.without_names(documents, spark.createDataFrame([("Stadt Au",)], "name string"))
+    assert "BroadcastHashJoin" not in shared._jdf.queryExecution().toString()
+    assert sorted(tuple(r) for r in shared.collect()) == [(1, "[KUNDE ENTFERNT] fragt", 1), (2, "nichts", 0)]
+
+
 def test_promoter_scores(spark, data_root):
     tables = str(data_root / "sf0.01")
     category = {(r.source_file, r.line_no): r.category for r in survey.survey_backlog(spark, tables).collect()}

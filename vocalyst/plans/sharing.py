@@ -50,8 +50,9 @@ def without_names(documents: DataFrame, names: DataFrame) -> DataFrame:
     longest = F.array_max(F.transform(_words("name"), lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))))["word"]
     # Names without a letter or digit can stand in any text.
     runs = F.array_union(_words("lowered"), F.array(F.lit("")))
+    # Texts compress so well that their stored size says little; the hints keep Spark from sending them to every task.
     found = documents.withColumn("lowered", F.lower("content")).select("row_id", "lowered", F.explode(runs).alias("word")).join(
-        known.select("name", longest.alias("word")), "word").where(F.col("lowered").contains(F.col("name")))
+        known.select("name", longest.alias("word")).hint("merge"), "word").where(F.col("lowered").contains(F.col("name")))
     per_text = found.groupBy("row_id").agg(F.collect_set("name").alias("names"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -60,7 +61,7 @@ def without_names(documents: DataFrame, names: DataFrame) -> DataFrame:
                     for text, own in zip(batch["content"], batch["names"], strict=True)]
             yield pd.DataFrame({"row_id": batch["row_id"], "content": [t for t, _ in done], "n_names": [n for _, n in done]})
 
-    return documents.join(per_text, "row_id", "left").select("row_id", "content", "names").mapInPandas(
+    return documents.join(per_text.hint("merge"), "row_id", "left").select("row_id", "content", "names").mapInPandas(
         run, "row_id long, content string, n_names long")
 
 
