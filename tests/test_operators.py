@@ -10,6 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from vocalyst.operators import similarity
 from vocalyst.operators.components import connected_components
 from vocalyst.operators.inference import CallableBackend, call_model
 from vocalyst.operators.ordinal import with_ordinal
@@ -239,3 +240,21 @@ def test_ordinal_with_default_shuffle_partitions(spark):
         assert sorted((r.i, r.k) for r in rows) == [(i, 4999 - i) for i in range(5000)]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+@pytest.mark.parametrize("start", [
+    lambda ids, q: similarity.TopHits(ids, q, 5, 0.42, "euclidean"), lambda ids, q: similarity.Profile(ids, q, 0.42, "euclidean")])
+def test_few_pairs_need_exact_relevance(start, monkeypatch):
+    rng, compared, exact = np.random.default_rng(5), [], similarity.Screen.exact
+    docs, queries = _vectors(rng, 20_000, 16), _vectors(rng, 300, 16)
+    monkeypatch.setattr(similarity.Screen, "exact", lambda self, qi, di: compared.append(len(qi)) or exact(self, qi, di))
+    found = start(np.arange(300), queries)
+    for at in range(0, 20_000, 5000):
+        found.add(np.arange(at, at + 5000), docs[at:at + 5000])
+    assert sum(compared) < 0.02 * 300 * 20_000
+    got = found.frame().groupby("query_id").first()
+    rel = similarity.relevance_matrix(queries, docs, "euclidean")
+    best = got["relevance" if "relevance" in got else "best_relevance"]
+    assert np.allclose(best, rel.max(axis=1)[best.index], atol=1.1e-6)
+    if "n_hits" in got:
+        assert got["n_hits"].tolist() == (rel >= 0.42).sum(axis=1).tolist()

@@ -108,7 +108,7 @@ def search_index(queries: DataFrame, path: str, k: int = DEFAULT_K, threshold: f
     ship_package(spark)
     known = _vectors(spark, path).where("embedding is not null")
     stats = known.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.max("dist").alias("radius"))
-    kernel = _hits_kernel(k, threshold, "euclidean", all_pairs=False, all_ties=True)
+    kernel = _hits_kernel(k, threshold, "euclidean", all_ties=True)
     found = pairs_in_clusters(queries.select("query_id", "embedding"), known.select("row_id", "cluster", "embedding"),
                               _centres(spark, path), stats, kernel, HIT_SCHEMA, qualifying_distance(threshold, "euclidean"),
                               probes=probes)
