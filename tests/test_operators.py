@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -258,3 +260,15 @@ def test_few_pairs_need_exact_relevance(start, monkeypatch):
     assert np.allclose(best, rel.max(axis=1)[best.index], atol=1.1e-6)
     if "n_hits" in got:
         assert got["n_hits"].tolist() == (rel >= 0.42).sum(axis=1).tolist()
+
+
+def test_a_block_of_like_rows_needs_little_memory():
+    rng = np.random.default_rng(6)
+    vectors = np.ones((8000, 4)) / 2 + rng.normal(size=(8000, 4)) / 100
+    docs = pd.DataFrame({"row_id": np.arange(8000), "embedding": list(vectors)})
+    tracemalloc.start()
+    stars = similarity._stars_kernel(0.42, "euclidean")(docs.rename(columns={"row_id": "query_id"}), docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(stars) == 7999 and set(stars["row_id"]) == {0}
+    assert peak < 400e6  # all 32 million links would take more
