@@ -12,8 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
@@ -32,34 +31,38 @@ CHANGE = f"task string, request_key string, {STATE}, due boolean"
 def retry_timers() -> StatefulProcessor:
     """Counts the failures of one request and wakes up when it is to be tried again.
 
+    It handles plain rows: most requests have one or two calls, for which a data frame each would cost far more than the work.
     The class is made here so that Spark's state runner, which knows nothing of this package, gets it whole.
     """
-    columns, state_type, most, pause_us = CHANGE, STATE, MOST_FAILURES, FIRST_PAUSE_S * 1_000_000
+    names, state_type, most, pause_us = [c.split()[0] for c in CHANGE.split(", ")], STATE, MOST_FAILURES, FIRST_PAUSE_S * 1_000_000
 
     class RetryTimers(StatefulProcessor):
         def init(self, handle: StatefulProcessorHandle) -> None:
             self.handle = handle
             self.calls = handle.getValueState("calls", state_type)
 
-        def row(self, key: tuple, state: tuple, due: bool) -> pd.DataFrame:
-            return pd.DataFrame([(*key, *state, due)], columns=[c.split()[0] for c in columns.split(", ")])
-
-        def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-            n_failed, answered, last_failed = self.calls.get() if self.calls.exists() else (0, False, 0)
-            for batch in rows:
-                failed = batch[~batch["replied"]]
-                n_failed += len(failed)
-                answered = bool(answered or batch["replied"].any())
-                last_failed = max([last_failed, *failed["at"]])
-            state = int(n_failed), answered, int(last_failed)
+        def row(self, key: tuple, state: tuple, due: bool) -> Row:
+            return Row(**dict(zip(names, (*key, *state, due), strict=True)))
+
+        def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+            known = self.calls.get()
+            n_failed, answered, last_failed = known or (0, False, 0)
+            had_timer = known is not None and not answered and 0 < n_failed < most
+            for call in rows:
+                if call.replied:
+                    answered = True
+                else:
+                    n_failed, last_failed = n_failed + 1, max(last_failed, call.at)
+            state = int(n_failed), bool(answered), int(last_failed)
             self.calls.update(state)
-            for timer in list(self.handle.listTimers()):
-                self.handle.deleteTimer(timer)
+            if had_timer:
+                for timer in list(self.handle.listTimers()):
+                    self.handle.deleteTimer(timer)
             if not answered and 0 < n_failed < most:
                 self.handle.registerTimer((int(last_failed) + (pause_us << (n_failed - 1))) // 1000)
             yield self.row(key, state, False)
 
-        def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
             yield self.row(key, tuple(self.calls.get()), True)
 
         def close(self) -> None:
@@ -98,7 +101,7 @@ def run_retries(spark: SparkSession, log: str, out: str, checkpoint: str, model:
     spark.createDataFrame([], logged.schema).write.mode("overwrite").parquet(f"{out}/calls/none")  # so that there is a folder to follow
     own = spark.readStream.schema(logged.schema).option("recursiveFileLookup", "true").parquet(f"{out}/calls")
     calls = logged.unionByName(own).select(*KEY, F.col("reply").isNotNull().alias("replied"), F.unix_micros("replied_at").alias("at"))
-    changes = calls.groupBy(*KEY).transformWithStateInPandas(retry_timers(), CHANGE, "update", "processingTime")
+    changes = calls.groupBy(*KEY).transformWithState(retry_timers(), CHANGE, "update", "processingTime")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
