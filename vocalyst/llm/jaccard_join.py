@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vocalyst.llm.common import keep_rows, map_batches, numbered, stored, texts_of
+from vocalyst.llm.common import discard, keep_rows, map_batches, numbered, stored, texts_of
 from vocalyst.llm.hashing import BASE, BucketCounter, RollingHash, mixed, rows_with, sent_keys
 from vocalyst.operators.components import connected_components
 
@@ -143,10 +143,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     index = map_batches(signed.select("id", "n", "signatures").where("id is not null"), unroll,
                         "id long, n long, token long").join(distinct, "id", "left_semi")
     index = stored(index, "index")
+    discard(signed)
     repeated.destroy()
     hubs = index.groupBy("token").agg(
         F.min(F.struct("id", "n")).alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
     met = stored(index.join(hubs, "token").select("token", "id", "n", "hub"), "meetings")
+    discard(index)
     # Sets of too different size cannot link.
     fits = F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent
 
@@ -163,7 +165,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     across = open_rows.join(right, (F.col("token") == F.col("token_b")) & (F.col("group_id") < F.col("group_id_b")) & (
         F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent)).select(
         F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
-    more = _verified(rows, stored(across.join(spokes, ["a", "b"], "left_anti"), "across"), words, percent)
+    across = stored(across.join(spokes, ["a", "b"], "left_anti"), "across")
+    discard(spokes, groups, open_rows)
+    more = _verified(rows, across, words, percent)
+    discard(across)
     edges = links.unionByName(more).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     final = connected_components(nodes, edges, "id").select(F.col("id").alias("first"), F.col("group_id"))
     return sets.select("id", "n", "first").join(final, "first", "left").select(
@@ -195,6 +200,7 @@ def _verified(rows: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
     both = pairs.join(right.toDF("b", "text_b"), "b").join(left.toDF("a", "text_a"), "a")
     # A repeated row of an id on the right repeats its links.
     links = stored(map_batches(both.select("a", "b", "text_a", "text_b"), compare, "a long, b long").distinct(), "links")
+    discard(left)
     wanted.destroy()
     return links
 
