@@ -272,3 +272,18 @@ def test_a_block_of_like_rows_needs_little_memory():
     tracemalloc.stop()
     assert len(stars) == 7999 and set(stars["row_id"]) == {0}
     assert peak < 400e6  # all 32 million links would take more
+
+
+def test_estimates_are_compared_in_small_tiles():
+    rng = np.random.default_rng(4)
+    docs, queries = (similarity._unit(rng.normal(size=(n, 16))) for n in (8000, 300))
+    found = similarity.Profile(np.arange(300), queries, 0.42, "euclidean")
+    found.add(np.arange(1000), docs[:1000])
+    tracemalloc.start()
+    found.add(np.arange(1000, 8000), docs[1000:])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 7e6  # the estimates of 256 queries for all these documents alone take 7 MB
+    want = np.round(1 - (2 - 2 * queries @ docs.T) / math.sqrt(2), 6)
+    assert found.n_hits.tolist() == (want >= 0.42).sum(axis=1).tolist()
+    assert found.best.tolist() == pytest.approx(want.max(axis=1).tolist(), abs=1.1e-6)
