@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -286,3 +288,20 @@ def test_pipeline_stages_keep_columns(spark, docs):
         assert current.columns == docs.columns, name
     kept = {r.doc_id for r in current.select("doc_id").collect()}
     assert 8 in kept and len(kept & {5, 6, 7, *range(9, 21)}) == 1
+
+
+def test_texts_of_pairs_are_compared_a_few_at_a_time(spark, monkeypatch):
+    steps, run = {}, jaccard_join.map_batches
+    monkeypatch.setattr(jaccard_join, "map_batches",
+                        lambda df, fn, schema: steps.setdefault(fn.__name__, fn) and run(df, fn, schema))
+    rows = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e f")], "id long, text string")
+    links = jaccard_join._verified(rows, spark.createDataFrame([(1, 2)], "a long, b long"), 4, 60)
+    assert [tuple(r) for r in links.collect()] == [(1, 2)]
+    texts = [f"{i} " * 1000 for i in range(8000)]
+    batch = pa.table({"a": range(8000), "b": range(8000), "text_a": texts, "text_b": texts}).to_batches()[0]
+    tracemalloc.start()
+    found = sum(len(b) for b in steps["compare"](iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 8000
+    assert peak < 40e6  # all texts at once take 78 MB

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vocalyst.llm.common import discard, keep_rows, map_batches, numbered, stored, texts_of
+from vocalyst.llm.common import discard, in_small_batches, keep_rows, map_batches, numbered, stored, texts_of
 from vocalyst.llm.hashing import BASE, BucketCounter, RollingHash, mixed, rows_with, sent_keys
 from vocalyst.operators.components import connected_components
 
@@ -107,7 +107,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler(words)
-        for batch in batches:
+        for batch in in_small_batches(batches):
             sets = [shingles(t) for t in _texts(batch)]
             yield pa.RecordBatch.from_arrays([
                 batch.column("id").cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
@@ -124,7 +124,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         signed.select(F.col("signatures").alias("text")), lambda: lambda data: np.frombuffer(data, np.uint64)))
 
     def unroll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_small_batches(batches):
             tokens = [np.frombuffer(t, np.uint64) for t in _texts(batch, "signatures")]
             sizes = [len(t) for t in tokens]
             tokens = np.concatenate(tokens or [np.zeros(0, np.uint64)])
@@ -180,7 +180,7 @@ def _verified(rows: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, last, left = Shingler(words), None, None
-        for batch in batches:
+        for batch in in_small_batches(batches):
             a, b, links = batch.column("a").to_pylist(), batch.column("b"), []
             for key, x, y in zip(a, _texts(batch, "text_a"), _texts(batch, "text_b"), strict=True):
                 if key != last:
