@@ -287,3 +287,29 @@ def test_estimates_are_compared_in_small_tiles():
     want = np.round(1 - (2 - 2 * queries @ docs.T) / math.sqrt(2), 6)
     assert found.n_hits.tolist() == (want >= 0.42).sum(axis=1).tolist()
     assert found.best.tolist() == pytest.approx(want.max(axis=1).tolist(), abs=1.1e-6)
+
+
+def test_groups_are_exact_without_comparing_all_pairs(spark, monkeypatch):
+    rng, compared, links_to = np.random.default_rng(8), [], similarity._links_to
+    centres = similarity._unit(rng.normal(size=(12, 16)))
+    vectors = np.concatenate([centres[0] + rng.normal(size=(900, 16)) * 0.08, centres[1:3].repeat(20, axis=0) + rng.normal(size=(40, 16)) * 0.08,
+                              centres[3:]])
+    ids = rng.permutation(len(vectors))
+    docs = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, vectors, strict=True)], "row_id long, embedding array<double>")
+
+    def counted(landmarks, rest, *args):
+        compared.append(landmarks.count() * rest.count())
+        return links_to(landmarks, rest, *args)
+
+    monkeypatch.setattr(similarity, "_links_to", counted)
+    got = {r.row_id: (r.group_id, r.group_size) for r in similarity.linked_groups(docs, landmarks=30).collect()}
+    label = np.arange(len(ids))
+    linked = similarity.relevance_matrix(vectors, vectors, "euclidean") >= 0.42
+    for _ in range(len(ids)):
+        lower = np.where(linked, label, len(ids)).min(axis=1)
+        if (lower == label).all():
+            break
+        label = lower
+    groups = {n: ids[label == n] for n in set(label)}
+    assert got == {int(i): (int(groups[n].min()), len(groups[n])) for i, n in zip(ids, label, strict=True)}
+    assert len(groups) > 2 and sum(compared) < 0.25 * len(ids) ** 2
