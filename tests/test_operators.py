@@ -313,3 +313,19 @@ def test_groups_are_exact_without_comparing_all_pairs(spark, monkeypatch):
     groups = {n: ids[label == n] for n in set(label)}
     assert got == {int(i): (int(groups[n].min()), len(groups[n])) for i, n in zip(ids, label, strict=True)}
     assert len(groups) > 2 and sum(compared) < 0.25 * len(ids) ** 2
+
+
+def test_documents_of_one_row_group_are_searched_by_all_tasks(spark, scratch_dir):
+    docs = spark.range(4000).select(F.col("id").alias("row_id"), F.array(F.lit(1.0), F.rand(3)).alias("embedding"))
+    docs.coalesce(1).write.parquet(f"{scratch_dir}/docs")
+    queries = spark.createDataFrame([(1, [1.0, 0.5])], "query_id long, embedding array<double>")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")  # many splits, and one of them holds all rows
+        stored = spark.read.parquet(f"{scratch_dir}/docs")
+        hits = similarity._scan_with_broadcast(
+            queries, stored, similarity._top_hits(4000, -9.0, "euclidean"), similarity.HIT_SCHEMA, 1 << 20)
+        sizes = [r["count"] for r in hits.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sum(sizes) == 4000 and max(sizes) <= 2 * 4000 / spark.sparkContext.defaultParallelism
