@@ -329,3 +329,15 @@ def test_documents_of_one_row_group_are_searched_by_all_tasks(spark, scratch_dir
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sum(sizes) == 4000 and max(sizes) <= 2 * 4000 / spark.sparkContext.defaultParallelism
+
+
+def test_single_pairs_are_compared_a_few_at_a_time():
+    rng = np.random.default_rng(9)
+    queries, docs = (similarity._unit(rng.normal(size=(500, 64))) for _ in range(2))
+    screen, at = similarity.Screen(queries, docs, "euclidean"), np.arange(40_000) % 500
+    tracemalloc.start()
+    found = screen.exact(at, at[::-1])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5e6  # the vectors of 20,000 pairs take 20 MB
+    assert np.allclose(found, similarity.relevance_matrix(queries, docs, "euclidean")[at, at[::-1]], atol=1.1e-6)
