@@ -341,3 +341,14 @@ def test_single_pairs_are_compared_a_few_at_a_time():
     tracemalloc.stop()
     assert peak < 5e6  # the vectors of 20,000 pairs take 20 MB
     assert np.allclose(found, similarity.relevance_matrix(queries, docs, "euclidean")[at, at[::-1]], atol=1.1e-6)
+
+
+def test_grouping_by_clusters_compares_small_blocks(spark, monkeypatch):
+    def sizes(*_):
+        return lambda queries, docs: pd.DataFrame({"query_id": [len(queries)], "row_id": [len(docs)], "relevance": [0.0]})
+
+    monkeypatch.setattr(similarity, "_stars_kernel", sizes)
+    docs = spark.range(12_000).select(F.col("id").alias("row_id"), F.array(F.lit(1.0), F.rand(3) / 9).alias("embedding"))
+    blocks = similarity.pruned_similarity_edges(docs, clusters=2, probes=2).collect()
+    assert sum(b.src * b.dst for b in blocks) == 12_000 ** 2
+    assert max(max(b) for b in blocks) < 5000
