@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from threading import Event
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from vocalyst.plans import dashboard, sales, survey, tickets
 from vocalyst.sources.csv import read_csv_lenient, read_csv_strict, write_csv
@@ -139,6 +142,33 @@ def test_sales_icp_stream_equals_batch(spark, data_root, scratch_dir):
     assert _rows(final, sales.ICP_COLUMNS) == _rows(want, sales.ICP_COLUMNS)
 
 
+def test_sales_icp_stream_updates_its_state_once(spark, scratch_dir):
+    updated, ended = [], Event()
+
+    class Listener(StreamingQueryListener):
+        def onQueryStarted(self, event):
+            pass
+
+        def onQueryProgress(self, event):
+            updated.append(sum(op.numRowsUpdated for op in event.progress.stateOperators))
+
+        def onQueryTerminated(self, event):
+            ended.set()
+
+    lines = [("Stadt A", "10", "5", "Karten", "1"), ("Stadt A", None, None, "Karten", None), (None, "x", "0,1", "Karten", "2"),
+             ("Stadt B", "7", "5", None, "3")]
+    source = str(scratch_dir / "src")
+    spark.createDataFrame(lines, "kunde string, gesamt string, prozent string, artikelgruppe string, vertragsnr string").write.parquet(source)
+    listener = Listener()
+    spark.streams.addListener(listener)
+    try:
+        final = jobs.run_sales_icp(spark, source, str(scratch_dir / "out"), str(scratch_dir / "ckpt"))
+        assert ended.wait(60)
+    finally:
+        spark.streams.removeListener(listener)
+    assert final.count() == sum(updated) == 2
+
+
 def test_ticket_stream_equals_batch(spark, data_root, scratch_dir):
     tables = str(data_root / "sf0.01")
     files = _split_table(spark, tables, "ticket_files", scratch_dir, 2)

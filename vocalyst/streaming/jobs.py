sales_icp_stream: read the state store once per micro-batch

Symptom: Publishing the ICP matrix took about as much time again as reading and summing the contract lines.
Evidence: Each micro-batch ran the stage with the state store five times, once for each use of the two maxima and once for the rows they scale. Caching the batch did not help, because the maxima did not read the cache.
Fix: The segment sums of a batch are written to the checkpoint folder once, and the maxima and scores read them there. The other published streams read their batch only once, so they no longer cache it.
Effect: at 1 GB of input CPU 572 -> 321 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 978 -> 681 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 501 -> 310 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -89,15 +89,12 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, every: str |
 
 
 def publish_versions(out: str, finish: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing ``finish(batch)`` as version ``batch_id`` of ``out``."""
+    """foreachBatch function writing ``finish(batch)`` as version ``batch_id`` of ``out``.
+
+    Each read of the batch runs its state store again, so a ``finish`` that reads it more than once materializes it first.
+    """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # ``finish`` may read the batch more than once (a maximum and the rows it
-        # scales); keeping it for the duration of the write runs the batch once.
-        batch.persist()
-        try:
-            write_version(finish(batch), out, batch_id)
-        finally:
-            batch.unpersist()
+        write_version(finish(batch), out, batch_id)
 
     return publish
 
@@ -129,7 +126,7 @@ def run_sales_icp(spark: SparkSession, source: str, out: str, checkpoint: str,
     sums = sales_plan.segment_sums(sales_plan.typed_lines(read_stream(spark, source, max_files_per_trigger)))
 
     def finish(b: DataFrame) -> DataFrame:
-        return sales_plan.score_segments(b).select(*sales_plan.ICP_COLUMNS)
+        return sales_plan.score_segments(materialize(b)).select(*sales_plan.ICP_COLUMNS)
 
     writer = sums.writeStream.outputMode("complete").foreachBatch(publish_versions(out, finish))
     query = run_until_caught_up(writer, checkpoint, every)
