@@ -56,6 +56,21 @@ def test_due_requests_are_tried_once_also_across_restarts(spark, scratch_dir):
     assert run()["late"] == (1, "waiting") and tried == [["bad", "good"], ["late"]]
 
 
+def test_only_requests_with_failed_calls_are_kept(spark, scratch_dir):
+    def run(name, *rows):
+        spark.createDataFrame(rows, LOG).coalesce(1).write.parquet(str(scratch_dir / name / "log"))
+        paths = [str(scratch_dir / name / d) for d in ("log", "out", "checkpoint")]
+        states = retries.run_retries(spark, *paths).collect()
+        kept = spark.read.parquet(f"{paths[1]}/states").collect()
+        return {(r.task, r.request_key, r.n_failed, r.status) for r in states}, {(r.task, r.request_key) for r in kept}
+
+    assert run("answered", ("t", "a", "x", OLD), ("t", "b", "x", OLD)) == (set(), set())
+    states, kept = run("mixed", ("t", "a", "x", OLD), ("t", None, None, OLD), ("t", None, None, OLD), (None, "a", None, OLD),
+                       (None, "a", "x", OLD), (None, "a", "x", OLD), ("a", "t", None, OLD))
+    assert states == {("t", None, 2, "waiting"), (None, "a", 1, "answered"), ("a", "t", 1, "waiting")}
+    assert kept == {("t", None), (None, "a"), ("a", "t")}
+
+
 def test_a_running_job_retries_without_new_calls(spark, scratch_dir):
     log, out = str(scratch_dir / "log"), str(scratch_dir / "out")
     soon = datetime.now() - timedelta(seconds=45)  # due about a quarter of a minute from now

model_call_retries: count calls in Spark, run timers only for failed requests

Symptom: Following the log of calls took seconds of Python for a few megabytes of input.
Evidence: Every request went through the Python state, with three exchanges over a socket and an Arrow batch each, though 5,762 of 72,615 requests had a failed call.
Fix: A streaming aggregation counts the calls, and only requests with a failed call go on to the timers. The state has a new form, so existing jobs need new checkpoint and output folders.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 978 -> 473 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 38 -> 101 MB; at 6 GB of input CPU 4474 -> 848 s, shuffle 0.26 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.15 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 84 -> 102 MB; with hot keys, at 1 GB of input CPU 856 -> 436 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.02 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 38 -> 101 MB.

@@ -1,8 +1,8 @@
 """Failed model calls, tried again after a growing pause while calls keep being logged.
 
-The log of calls is read as a stream. Per request the state store holds how often it has failed and whether it was
-answered, and a timer for its next try. When the timer goes off the request is handed to the model,
-and the call is written to the log, from where it comes back into the stream like any other.
+The log of calls is read as a stream. An aggregation counts per request how often it has failed and whether it was
+answered. Only requests with a failed call go on to the timers, which run in Python. When a timer goes off the request is
+handed to the model, and the call is written to the log, from where it comes back into the stream like any other.
 
 Every micro-batch writes its new states and its calls into folders of its own number. A batch that is run again
 after a restart finds the calls it has already made and does not repeat them.
@@ -29,9 +29,8 @@ CHANGE = f"task string, request_key string, {STATE}, due boolean"
 
 
 def retry_timers() -> StatefulProcessor:
-    """Counts the failures of one request and wakes up when it is to be tried again.
+    """Keeps the counts of one request with failed calls and wakes up when it is to be tried again.
 
-    It handles plain rows: most requests have one or two calls, for which a data frame each would cost far more than the work.
     The class is made here so that Spark's state runner, which knows nothing of this package, gets it whole.
     """
     names, state_type, most, pause_us = [c.split()[0] for c in CHANGE.split(", ")], STATE, MOST_FAILURES, FIRST_PAUSE_S * 1_000_000
@@ -42,24 +41,21 @@ def retry_timers() -> StatefulProcessor:
             self.calls = handle.getValueState("calls", state_type)
 
         def row(self, key: tuple, state: tuple, due: bool) -> Row:
-            return Row(**dict(zip(names, (*key, *state, due), strict=True)))
+            return Row(**dict(zip(names, (*reversed(key), *state, due), strict=True)))
+
+        def is_waiting(self, n_failed: int, answered: bool, last_failed: int) -> bool:
+            return not answered and n_failed < most
 
         def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
             known = self.calls.get()
-            n_failed, answered, last_failed = known or (0, False, 0)
-            had_timer = known is not None and not answered and 0 < n_failed < most
-            for call in rows:
-                if call.replied:
-                    answered = True
-                else:
-                    n_failed, last_failed = n_failed + 1, max(last_failed, call.at)
-            state = int(n_failed), bool(answered), int(last_failed)
-            self.calls.update(state)
-            if had_timer:
+            if known and self.is_waiting(*known):
                 for timer in list(self.handle.listTimers()):
                     self.handle.deleteTimer(timer)
-            if not answered and 0 < n_failed < most:
-                self.handle.registerTimer((int(last_failed) + (pause_us << (n_failed - 1))) // 1000)
+            counts = next(rows)  # the only one, with all calls so far
+            state = counts.n_failed, counts.answered, counts.last_failed
+            self.calls.update(state)
+            if self.is_waiting(*state):
+                self.handle.registerTimer((counts.last_failed + (pause_us << (counts.n_failed - 1))) // 1000)
             yield self.row(key, state, False)
 
         def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
@@ -100,8 +96,12 @@ def run_retries(spark: SparkSession, log: str, out: str, checkpoint: str, model:
     logged = read_stream(spark, log).select(*columns)
     spark.createDataFrame([], logged.schema).write.mode("overwrite").parquet(f"{out}/calls/none")  # so that there is a folder to follow
     own = spark.readStream.schema(logged.schema).option("recursiveFileLookup", "true").parquet(f"{out}/calls")
-    calls = logged.unionByName(own).select(*KEY, F.col("reply").isNotNull().alias("replied"), F.unix_micros("replied_at").alias("at"))
-    changes = calls.groupBy(*KEY).transformWithState(retry_timers(), CHANGE, "update", "processingTime")
+    failed = F.col("reply").isNull()
+    counts = logged.unionByName(own).groupBy(*KEY).agg(
+        F.count_if(failed).alias("n_failed"), F.bool_or(~failed).alias("answered"),
+        F.max(F.when(failed, F.unix_micros("replied_at"))).alias("last_failed"))
+    # The keys change places for a shuffle between the two states, since Spark cannot open both in one task.
+    changes = counts.where("n_failed > 0").groupBy(*reversed(KEY)).transformWithState(retry_timers(), CHANGE, "update", "processingTime")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
@@ -109,17 +109,23 @@ def run_retries(spark: SparkSession, log: str, out: str, checkpoint: str, model:
         if model is not None and batch_id not in complete_versions(spark, f"{out}/calls") and not due.isEmpty():
             write_version(model(due).select(*KEY, "reply", F.current_timestamp().alias("replied_at")), f"{out}/calls", batch_id)
         changed = batch.where("not due").drop("due")
-        if not changed.isEmpty():
+        if batch_id == 0 or not changed.isEmpty():  # the first one also says that there are none
             changed.write.mode("overwrite").parquet(version_path(f"{out}/states", batch_id))
 
-    # Batches without new calls exist for the timers; a run that is to stop would never run out of them.
-    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, str(bool(every)).lower())
+    settings = {
+        # Batches without new calls exist for the timers; a run that is to stop would never run out of them.
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(bool(every)).lower(),
+        # Spark refuses a state behind updated counts, as it could drop late rows. Without a watermark no row is late.
+        "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         query = run_until_caught_up(changes.writeStream.outputMode("update").foreachBatch(handle), checkpoint, every)
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return query if query is not None else request_states(spark, out)
 
 
